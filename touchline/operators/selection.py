@@ -1,0 +1,38 @@
+"""Ordering, selection and share helpers."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from touchline.functions.rounding import pct
+
+
+def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """First ``k`` rows of a total order; planned as a bounded top-k, not a full sort."""
+    return df.orderBy(*order).limit(k)
+
+
+def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per key: the first by ``order`` (ascending, no nulls), so rebuilds repeat.
+
+    ``min_by`` over a struct of the ordering values picks the winner during
+    a partial aggregation, so a key with many rows never has to be sorted
+    within a single task. The order should end on a unique column.
+    """
+    ranked = df.select(
+        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
+        F.struct(*order).alias("_rank"),
+        F.struct(*df.columns).alias("_row"),
+    )
+    picked = ranked.groupBy(*[f"_key_{i}" for i in range(len(keys))]).agg(F.min_by("_row", "_rank").alias("_row"))
+    return picked.select("_row.*")
+
+
+def share_of_total(df: DataFrame, value: str, partition: Sequence[str], name: str, digits: int = 1) -> DataFrame:
+    """Each row's percentage of its partition's total; null when the total is zero."""
+    total = F.sum(value).over(Window.partitionBy(*partition))
+    return df.withColumn(name, pct(value, total, digits))
