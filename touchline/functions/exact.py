@@ -18,12 +18,14 @@ Exactness holds for magnitudes between ``2**-20`` and ``2**53`` and for
 groups of up to ``2**37`` rows. Smaller magnitudes are rounded to a multiple
 of ``2**-72`` (an error below ``3e-22``); larger groups would overflow a
 chunk sum, which ANSI mode reports as an error instead of a wrong result.
+
+Expressions are generated as SQL text and parsed once by Spark, so building
+a plan costs one call per aggregate rather than one per operator. Arguments
+are column names or SQL expressions.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,65 +34,77 @@ CHUNK_BITS = 26
 CHUNKS = 5
 
 
-def _as_col(x: Column | str) -> Column:
-    return F.col(x) if isinstance(x, str) else x
+def sql_ref(x: str) -> str:
+    """A column name as a quoted SQL reference; anything else is a parenthesised expression."""
+    if all(part.isidentifier() for part in x.split(".")):
+        return ".".join(f"`{part}`" for part in x.split("."))
+    return f"({x})"
+
+
+def _pow2(k: int) -> str:
+    """An exact double literal for ``2**k``."""
+    if k >= 0:
+        return f"{2**k}D"
+    return f"{float(2.0**k)!r}D".replace("e", "E")
+
 
+def _whole(y: str) -> str:
+    # floor of a non-negative double, kept a double: y % 1 is exact
+    return f"(({y}) - ({y}) % 1D)"
 
-def _chunk_columns(x: Column) -> list[Column]:
-    """Signed 26-bit chunks of ``x * 2**72``, least significant first.
 
-    Chunk ``i`` is ``floor(s / 2**(26 i)) - floor(s / 2**(26 (i + 1))) * 2**26``:
-    dividing by a power of two and flooring are exact on doubles, and the
-    difference of the two integers is exact by Sterbenz's lemma, so every
-    chunk is computed independently from ``s`` in a constant-size expression.
+def chunk_sql(x: str, i: int) -> str:
+    """SQL for signed chunk ``i`` of ``x * 2**72``.
+
+    ``floor(s / 2**(26 i)) - floor(s / 2**(26 (i + 1))) * 2**26``: division by a
+    power of two and flooring are exact on doubles, and the difference of
+    the two integers is exact by Sterbenz's lemma.
     """
-    s = F.rint(F.abs(x.cast("double")) * float(2**SCALE_BITS))
-    sign = F.signum(x.cast("double"))
+    v = f"CAST({sql_ref(x)} AS DOUBLE)"
+    s = f"rint(abs({v}) * {_pow2(SCALE_BITS)})"
+    low = _whole(f"{s} / {_pow2(CHUNK_BITS * i)}")
+    high = _whole(f"{s} / {_pow2(CHUNK_BITS * (i + 1))}")
+    return f"CAST(({low} - {high} * {_pow2(CHUNK_BITS)}) * signum({v}) AS BIGINT)"
 
-    def whole(y: Column) -> Column:
-        # floor of a non-negative double, kept a double: y % 1.0 is exact
-        return y - y % 1.0
 
-    chunks = []
+def _total_sql(x: str, over: str = "") -> str:
+    terms = []
     for i in range(CHUNKS):
-        low = whole(s / float(2 ** (CHUNK_BITS * i)))
-        high = whole(s / float(2 ** (CHUNK_BITS * (i + 1))))
-        chunks.append(((low - high * float(2**CHUNK_BITS)) * sign).cast("long"))
-    return chunks
+        term = f"CAST(sum({chunk_sql(x, i)}){over} AS DECIMAL(38,0))"
+        if i:
+            term = f"{term} * {2 ** (CHUNK_BITS * i)}BD"
+        terms.append(term)
+    return "CAST(" + " + ".join(terms) + " AS DECIMAL(38,0))"
 
 
-def _recombine(chunk_sums: list[Column]) -> Column:
-    """The exact scaled total as decimal(38,0) from per-chunk long sums."""
-    total = None
-    for i, s in enumerate(chunk_sums):
-        term = s.cast("decimal(38,0)")
-        if i:
-            term = term * F.lit(Decimal(2 ** (CHUNK_BITS * i)))
-        total = term if total is None else total + term
-    return total.cast("decimal(38,0)")
+def exact_sum_sql(x: str, over: str = "") -> str:
+    """SQL for the exact sum of ``x``; ``over`` may hold an ``OVER (...)`` clause."""
+    return f"(CAST({_total_sql(x, over)} AS DOUBLE) * {_pow2(-SCALE_BITS)})"
 
 
-def _unscale(total: Column) -> Column:
-    return total.cast("double") * float(2.0**-SCALE_BITS)
+def exact_mean_sql(x: str) -> str:
+    """SQL for the exact mean of ``x`` (null without values)."""
+    n = f"CAST(count({sql_ref(x)}) AS DECIMAL(20,0))"
+    return f"(CAST(CASE WHEN {n} > 0 THEN {_total_sql(x)} / {n} END AS DOUBLE) * {_pow2(-SCALE_BITS)})"
 
 
-def exact_sum(x: Column | str) -> Column:
+def exact_sum(x: str) -> Column:
     """Aggregate: exact sum of a double column as the nearest double.
 
     Nulls are skipped; a group without values gives null, like ``sum``.
     """
-    chunks = _chunk_columns(_as_col(x))
-    return _unscale(_recombine([F.sum(c) for c in chunks]))
+    return F.expr(exact_sum_sql(x))
 
 
-def exact_mean(x: Column | str) -> Column:
+def exact_mean(x: str) -> Column:
     """Aggregate: exact mean of a double column as the nearest double.
 
     Nulls are skipped; a group without values gives null, like ``avg``.
     """
-    c = _as_col(x)
-    chunks = _chunk_columns(c)
-    total = _recombine([F.sum(ch) for ch in chunks])
-    n = F.count(c).cast("decimal(20,0)")
-    quotient = F.when(n > 0, total / n)
-    return _unscale(quotient)
+    return F.expr(exact_mean_sql(x))
+
+
+def exact_sum_over(x: str, partition_by: list[str]) -> Column:
+    """Window: exact sum of ``x`` over the rows sharing ``partition_by``."""
+    keys = ", ".join(sql_ref(k) for k in partition_by)
+    return F.expr(exact_sum_sql(x, f" OVER (PARTITION BY {keys})"))

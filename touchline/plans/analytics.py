@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from touchline.functions.exact import exact_sum
-from touchline.functions.rounding import per_30, round_half_away
+from touchline.functions.rounding import per_30, round_columns
 from touchline.session import shared_dir
 
 
@@ -264,12 +264,13 @@ def player_seasons(metrics: DataFrame, stg_matches: DataFrame) -> DataFrame:
         .agg(
             F.max("player_name").alias("player_name"),
             F.count(F.lit(1)).alias("matches"),
-            round_half_away(exact_sum("minutes_tip"), 1).alias("minutes_tip"),
-            round_half_away(exact_sum("minutes_otip"), 1).alias("minutes_otip"),
+            exact_sum("minutes_tip").alias("minutes_tip"),
+            exact_sum("minutes_otip").alias("minutes_otip"),
             *[F.sum(c).alias(c) for c in counts],
         )
     )
-    tip, otip = F.col("minutes_tip"), F.col("minutes_otip")
+    agg = round_columns(agg, {"minutes_tip": 1, "minutes_otip": 1})
+    tip, otip = "minutes_tip", "minutes_otip"
     return agg.select(
         "player_id", "season_name", "player_name", "matches", "minutes_tip", "minutes_otip",
         per_30("off_ball_runs", tip).alias(STYLE_RATES[0]),

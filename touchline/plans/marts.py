@@ -17,16 +17,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from touchline.functions.exact import exact_mean, exact_sum
+from touchline.functions.exact import exact_mean, exact_sum, exact_sum_over
 from touchline.functions.keys import fixture_label, surrogate_key, zero_fill
-from touchline.functions.rounding import pct, per_30, round_half_away
+from touchline.functions.rounding import pct, per_30, round_columns, round_half_away
 
 _KIND = "_kind"
 _NARROW = [
     "match_id", "player_id", "team_id", _KIND,
-    "in_behind", "dangerous", "received", "last_line", "distance", "speed", "xthreat",
+    "in_behind", "dangerous", "received", "last_line", "run_distance", "run_speed", "option_xthreat",
     "engagement_type", "beaten", "forced_back", "stopped",
 ]
 
@@ -56,12 +55,12 @@ def stacked_measures(runs: DataFrame, options: DataFrame, engagements: DataFrame
     """The three event tables in one narrow shape, tagged by kind."""
     r = _narrow(runs, "run", {
         "in_behind": F.col("is_run_in_behind"), "dangerous": F.col("is_dangerous"),
-        "received": F.col("was_received"), "distance": F.col("distance_covered_m"),
-        "speed": F.col("speed_avg_kmh"),
+        "received": F.col("was_received"), "run_distance": F.col("distance_covered_m"),
+        "run_speed": F.col("speed_avg_kmh"),
     })
     o = _narrow(options, "option", {
         "dangerous": F.col("is_dangerous"), "received": F.col("was_received"),
-        "last_line": F.col("breaks_last_line"), "xthreat": F.col("xthreat"),
+        "last_line": F.col("breaks_last_line"), "option_xthreat": F.col("xthreat"),
     })
     e = _narrow(engagements, "engagement", {
         "engagement_type": F.col("engagement_type"),
@@ -91,13 +90,13 @@ def player_event_measures(stacked: DataFrame) -> DataFrame:
         _count("run", F.col("in_behind")).alias("runs_in_behind"),
         _count("run", F.col("dangerous")).alias("dangerous_runs"),
         _count("run", F.col("received")).alias("runs_received"),
-        exact_sum(F.when(_is("run"), F.col("distance"))).alias("_run_distance"),
-        exact_mean(F.when(_is("run"), F.col("speed"))).alias("_run_speed"),
+        exact_sum("run_distance").alias("_run_distance"),
+        exact_mean("run_speed").alias("_run_speed"),
         _count("option").alias("passing_options"),
         _count("option", F.col("dangerous")).alias("dangerous_options"),
         _count("option", F.col("received")).alias("options_received"),
         _count("option", F.col("last_line")).alias("options_breaking_last_line"),
-        exact_sum(F.when(_is("option"), F.col("xthreat"))).alias("_option_xthreat"),
+        exact_sum("option_xthreat").alias("_option_xthreat"),
         _count("engagement").alias("on_ball_engagements"),
         _count("engagement", _engagement_type("pressing")).alias("pressing_engagements"),
         _count("engagement", _engagement_type("counter_press")).alias("counter_press_engagements"),
@@ -136,51 +135,37 @@ def player_match_metrics(
         "left",
     )
 
-    def count(name: str) -> Column:
-        return zero_fill(F.col(f"m.{name}")).cast("bigint")
-
-    runs_n, behind, dangerous_runs = count("off_ball_runs"), count("runs_in_behind"), count("dangerous_runs")
-    options_n, dangerous_options = count("passing_options"), count("dangerous_options")
-    engagements_n, counter = count("on_ball_engagements"), count("counter_press_engagements")
-    tip, otip = F.col("s.minutes_tip"), F.col("s.minutes_otip")
-    return m.select(
-        F.col("s.player_match_id").alias("player_match_id"),
-        F.col("s.match_id").alias("match_id"),
-        F.col("s.match_date").alias("match_date"),
-        F.col("s.fixture").alias("fixture"),
-        F.col("s.player_id").alias("player_id"),
-        F.col("s.player_name").alias("player_name"),
-        F.col("s.team_name").alias("team_name"),
-        F.col("s.position_acronym").alias("position_acronym"),
-        F.col("s.position_group").alias("position_group"),
-        F.col("s.minutes_played").alias("minutes_played"),
-        tip.alias("minutes_tip"),
-        otip.alias("minutes_otip"),
-        runs_n.alias("off_ball_runs"),
-        behind.alias("runs_in_behind"),
-        dangerous_runs.alias("dangerous_runs"),
-        count("runs_received").alias("runs_received"),
-        zero_fill(round_half_away(F.col("m._run_distance"), 1), 0.0).alias("run_distance_m"),
-        round_half_away(F.col("m._run_speed"), 1).alias("avg_run_speed_kmh"),
-        options_n.alias("passing_options"),
-        dangerous_options.alias("dangerous_options"),
-        count("options_received").alias("options_received"),
-        count("options_breaking_last_line").alias("options_breaking_last_line"),
-        zero_fill(round_half_away(F.col("m._option_xthreat"), 4), 0.0).alias("option_xthreat"),
-        per_30(runs_n, tip).alias("off_ball_runs_per_30_tip"),
-        per_30(behind, tip).alias("runs_in_behind_per_30_tip"),
-        per_30(dangerous_runs, tip).alias("dangerous_runs_per_30_tip"),
-        per_30(options_n, tip).alias("passing_options_per_30_tip"),
-        per_30(dangerous_options, tip).alias("dangerous_options_per_30_tip"),
-        engagements_n.alias("on_ball_engagements"),
-        count("pressing_engagements").alias("pressing_engagements"),
-        counter.alias("counter_press_engagements"),
-        count("recovery_press_engagements").alias("recovery_press_engagements"),
-        count("times_beaten").alias("times_beaten"),
-        count("forced_backward_passes").alias("forced_backward_passes"),
-        count("danger_stopped").alias("danger_stopped"),
-        per_30(engagements_n, otip).alias("engagements_per_30_otip"),
-        per_30(counter, otip).alias("counter_press_per_30_otip"),
+    counts = [
+        "off_ball_runs", "runs_in_behind", "dangerous_runs", "runs_received", "passing_options",
+        "dangerous_options", "options_received", "options_breaking_last_line", "on_ball_engagements",
+        "pressing_engagements", "counter_press_engagements", "recovery_press_engagements",
+        "times_beaten", "forced_backward_passes", "danger_stopped",
+    ]
+    spine_cols = [
+        "player_match_id", "match_id", "match_date", "fixture", "player_id", "player_name", "team_name",
+        "position_acronym", "position_group", "minutes_played", "minutes_tip", "minutes_otip",
+    ]
+    filled = m.select(
+        *[F.col(f"s.{c}").alias(c) for c in spine_cols],
+        *[zero_fill(F.col(f"m.{c}")).cast("bigint").alias(c) for c in counts],
+        zero_fill(round_half_away("m._run_distance", 1), 0.0).alias("run_distance_m"),
+        round_half_away("m._run_speed", 1).alias("avg_run_speed_kmh"),
+        zero_fill(round_half_away("m._option_xthreat", 4), 0.0).alias("option_xthreat"),
+    )
+    return filled.select(
+        *spine_cols,
+        "off_ball_runs", "runs_in_behind", "dangerous_runs", "runs_received", "run_distance_m",
+        "avg_run_speed_kmh", "passing_options", "dangerous_options", "options_received",
+        "options_breaking_last_line", "option_xthreat",
+        per_30("off_ball_runs", "minutes_tip").alias("off_ball_runs_per_30_tip"),
+        per_30("runs_in_behind", "minutes_tip").alias("runs_in_behind_per_30_tip"),
+        per_30("dangerous_runs", "minutes_tip").alias("dangerous_runs_per_30_tip"),
+        per_30("passing_options", "minutes_tip").alias("passing_options_per_30_tip"),
+        per_30("dangerous_options", "minutes_tip").alias("dangerous_options_per_30_tip"),
+        "on_ball_engagements", "pressing_engagements", "counter_press_engagements",
+        "recovery_press_engagements", "times_beaten", "forced_backward_passes", "danger_stopped",
+        per_30("on_ball_engagements", "minutes_otip").alias("engagements_per_30_otip"),
+        per_30("counter_press_engagements", "minutes_otip").alias("counter_press_per_30_otip"),
     )
 
 
@@ -191,8 +176,8 @@ def team_possession_clock(player_matches: DataFrame) -> DataFrame:
     """
     return player_matches.groupBy("match_id", "team_id").agg(
         F.max("team_name").alias("team_name"),
-        round_half_away(F.max("minutes_tip"), 1).alias("team_minutes_tip"),
-        round_half_away(F.max("minutes_otip"), 1).alias("team_minutes_otip"),
+        round_half_away("max(minutes_tip)", 1).alias("team_minutes_tip"),
+        round_half_away("max(minutes_otip)", 1).alias("team_minutes_otip"),
     )
 
 
@@ -202,7 +187,7 @@ def team_event_measures(stacked: DataFrame) -> DataFrame:
         _count("run").alias("off_ball_runs"),
         _count("run", F.col("in_behind")).alias("runs_in_behind"),
         _count("run", F.col("received")).alias("runs_received"),
-        exact_sum(F.when(_is("run"), F.col("distance"))).alias("_run_distance"),
+        exact_sum("run_distance").alias("_run_distance"),
         _count("option").alias("passing_options"),
         _count("option", F.col("dangerous")).alias("dangerous_options"),
         _count("option", F.col("last_line")).alias("options_breaking_last_line"),
@@ -239,30 +224,22 @@ def team_match_summary(
         (F.col("s.match_id") == F.col("m.match_id")) & (F.col("s.team_id") == F.col("m.team_id")),
         "left",
     )
-    counts = {name: zero_fill(F.col(f"m.{name}")).cast("bigint") for name in TEAM_COUNTS}
-    tip, otip = F.col("s.team_minutes_tip"), F.col("s.team_minutes_otip")
-    return m.select(
+    filled = m.select(
         surrogate_key("s.match_id", "s.team_id").alias("team_match_id"),
-        F.col("s.match_id").alias("match_id"),
-        F.col("s.match_date").alias("match_date"),
-        F.col("s.fixture").alias("fixture"),
-        F.col("s.team_id").alias("team_id"),
-        F.col("s.team_name").alias("team_name"),
-        tip.alias("team_minutes_tip"),
-        otip.alias("team_minutes_otip"),
-        counts["off_ball_runs"].alias("off_ball_runs"),
-        counts["runs_in_behind"].alias("runs_in_behind"),
-        counts["runs_received"].alias("runs_received"),
-        zero_fill(round_half_away(F.col("m._run_distance"), 1), 0.0).alias("run_distance_m"),
-        counts["passing_options"].alias("passing_options"),
-        counts["dangerous_options"].alias("dangerous_options"),
-        counts["options_breaking_last_line"].alias("options_breaking_last_line"),
-        counts["on_ball_engagements"].alias("on_ball_engagements"),
-        counts["counter_press_engagements"].alias("counter_press_engagements"),
-        counts["forced_backward_passes"].alias("forced_backward_passes"),
-        per_30(counts["off_ball_runs"], tip).alias("off_ball_runs_per_30_tip"),
-        per_30(counts["dangerous_options"], tip).alias("dangerous_options_per_30_tip"),
-        per_30(counts["on_ball_engagements"], otip).alias("engagements_per_30_otip"),
+        *[F.col(f"s.{c}").alias(c) for c in [
+            "match_id", "match_date", "fixture", "team_id", "team_name", "team_minutes_tip", "team_minutes_otip",
+        ]],
+        *[zero_fill(F.col(f"m.{c}")).cast("bigint").alias(c) for c in TEAM_COUNTS],
+        zero_fill(round_half_away("m._run_distance", 1), 0.0).alias("run_distance_m"),
+    )
+    return filled.select(
+        "team_match_id", "match_id", "match_date", "fixture", "team_id", "team_name",
+        "team_minutes_tip", "team_minutes_otip", "off_ball_runs", "runs_in_behind", "runs_received",
+        "run_distance_m", "passing_options", "dangerous_options", "options_breaking_last_line",
+        "on_ball_engagements", "counter_press_engagements", "forced_backward_passes",
+        per_30("off_ball_runs", "team_minutes_tip").alias("off_ball_runs_per_30_tip"),
+        per_30("dangerous_options", "team_minutes_tip").alias("dangerous_options_per_30_tip"),
+        per_30("on_ball_engagements", "team_minutes_otip").alias("engagements_per_30_otip"),
     )
 
 
@@ -284,15 +261,16 @@ def rollup_team_matches(team_matches: DataFrame, keys: Sequence[str] = ("team_id
         F.count(F.lit(1)).alias("matches_in_sample"),
         F.min("match_date").alias("first_match_date"),
         F.max("match_date").alias("last_match_date"),
-        round_half_away(exact_sum("team_minutes_tip"), 1).alias("minutes_tip"),
-        round_half_away(exact_sum("team_minutes_otip"), 1).alias("minutes_otip"),
+        exact_sum("team_minutes_tip").alias("minutes_tip"),
+        exact_sum("team_minutes_otip").alias("minutes_otip"),
         F.sum("off_ball_runs").alias("off_ball_runs"),
         F.sum("runs_in_behind").alias("runs_in_behind"),
         F.sum("runs_received").alias("runs_received"),
-        round_half_away(exact_sum("run_distance_m"), 1).alias("run_distance_m"),
+        exact_sum("run_distance_m").alias("run_distance_m"),
         *[F.sum(c).alias(c) for c in SEASON_COUNTS[3:]],
     )
-    tip, otip = F.col("minutes_tip"), F.col("minutes_otip")
+    agg = round_columns(agg, {"minutes_tip": 1, "minutes_otip": 1, "run_distance_m": 1})
+    tip, otip = "minutes_tip", "minutes_otip"
     return agg.select(
         *keys,
         "team_name", "matches_in_sample", "first_match_date", "last_match_date",
@@ -330,12 +308,12 @@ def team_phase_summary(phases: DataFrame) -> DataFrame:
         "match_id", "team_in_possession_id", "team_in_possession_name", "in_possession_phase"
     ).agg(
         F.count(F.lit(1)).alias("phases"),
-        round_half_away(exact_sum("duration_seconds"), 1).alias("seconds"),
+        exact_sum("duration_seconds").alias("seconds"),
         F.count_if(F.col("led_to_shot")).alias("phases_leading_to_shot"),
     )
-    team = Window.partitionBy("match_id", "team_in_possession_id")
-    total = exact_sum_over("seconds", team)
-    return grouped.select(
+    grouped = round_columns(grouped, {"seconds": 1})
+    total = exact_sum_over("seconds", ["match_id", "team_in_possession_id"]).alias("_team_seconds")
+    return grouped.select("*", total).select(
         surrogate_key("match_id", "team_in_possession_id", "in_possession_phase").alias("team_phase_id"),
         "match_id",
         F.col("team_in_possession_id").alias("team_id"),
@@ -344,27 +322,20 @@ def team_phase_summary(phases: DataFrame) -> DataFrame:
         "phases",
         "seconds",
         "phases_leading_to_shot",
-        pct("seconds", total).alias("pct_of_possession_time"),
+        pct("seconds", "_team_seconds").alias("pct_of_possession_time"),
     )
 
 
-def exact_sum_over(x: str, window) -> Column:
-    """``exact_sum`` as a window aggregate over ``window``."""
-    from touchline.functions import exact as ex
-
-    chunks = ex._chunk_columns(F.col(x))
-    return ex._unscale(ex._recombine([F.sum(c).over(window) for c in chunks]))
-
-
 def team_phase_season_summary(team_phases: DataFrame) -> DataFrame:
     """Per team and phase type across matches, with the share of the team's possession time."""
     grouped = team_phases.groupBy("team_id", "in_possession_phase").agg(
         F.max("team_name").alias("team_name"),
         F.count_distinct("match_id").alias("matches"),
         F.sum("phases").alias("phases"),
-        round_half_away(exact_sum("seconds"), 1).alias("seconds"),
+        exact_sum("seconds").alias("seconds"),
         F.sum("phases_leading_to_shot").alias("phases_leading_to_shot"),
     )
+    grouped = round_columns(grouped, {"seconds": 1})
     team_total = team_phases.groupBy("team_id").agg(exact_sum("seconds").alias("_team_seconds"))
     joined = grouped.join(team_total, grouped["team_id"].eqNullSafe(team_total["team_id"]), "left")
     return joined.select(
@@ -388,12 +359,13 @@ def player_season_metrics(metrics: DataFrame) -> DataFrame:
     agg = metrics.groupBy("player_id").agg(
         F.max("player_name").alias("player_name"),
         F.count(F.lit(1)).alias("matches"),
-        round_half_away(exact_sum("minutes_played"), 1).alias("minutes_played"),
-        round_half_away(exact_sum("minutes_tip"), 1).alias("minutes_tip"),
-        round_half_away(exact_sum("minutes_otip"), 1).alias("minutes_otip"),
+        exact_sum("minutes_played").alias("minutes_played"),
+        exact_sum("minutes_tip").alias("minutes_tip"),
+        exact_sum("minutes_otip").alias("minutes_otip"),
         *[F.sum(c).alias(c) for c in counts],
     )
-    tip, otip = F.col("minutes_tip"), F.col("minutes_otip")
+    agg = round_columns(agg, {"minutes_played": 1, "minutes_tip": 1, "minutes_otip": 1})
+    tip, otip = "minutes_tip", "minutes_otip"
     return agg.select(
         "player_id", "player_name", "matches", "minutes_played", "minutes_tip", "minutes_otip",
         *counts,
@@ -415,13 +387,14 @@ def position_group_rates(metrics: DataFrame, stg_matches: DataFrame) -> DataFram
         .groupBy("competition_name", "season_name", "position_group")
         .agg(
             F.count(F.lit(1)).alias("player_matches"),
-            round_half_away(exact_sum("minutes_tip"), 1).alias("minutes_tip"),
-            round_half_away(exact_sum("minutes_otip"), 1).alias("minutes_otip"),
+            exact_sum("minutes_tip").alias("minutes_tip"),
+            exact_sum("minutes_otip").alias("minutes_otip"),
             F.sum("off_ball_runs").alias("off_ball_runs"),
             F.sum("passing_options").alias("passing_options"),
             F.sum("on_ball_engagements").alias("on_ball_engagements"),
         )
     )
+    agg = round_columns(agg, {"minutes_tip": 1, "minutes_otip": 1})
     return agg.select(
         "competition_name", "season_name", "position_group", "player_matches",
         "minutes_tip", "minutes_otip", "off_ball_runs", "passing_options", "on_ball_engagements",

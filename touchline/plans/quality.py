@@ -204,13 +204,14 @@ def phase_layer_reconciliation(stg_phases: DataFrame, phases: DataFrame) -> Data
 def season_match_reconciliation(season: DataFrame, team_matches: DataFrame) -> DataFrame:
     """Season totals against sums of the match rows, per team."""
     from touchline.functions.exact import exact_sum
-    from touchline.functions.rounding import round_half_away
+    from touchline.functions.rounding import round_columns
 
     sums = team_matches.groupBy("team_id").agg(
         F.sum("off_ball_runs").alias("match_off_ball_runs"),
         F.sum("on_ball_engagements").alias("match_on_ball_engagements"),
-        round_half_away(exact_sum("team_minutes_tip"), 1).alias("match_minutes_tip"),
+        exact_sum("team_minutes_tip").alias("match_minutes_tip"),
     )
+    sums = round_columns(sums, {"match_minutes_tip": 1})
     s = season.alias("s").join(sums.alias("m"), F.col("s.team_id").eqNullSafe(F.col("m.team_id")), "left")
     return s.select(
         F.col("s.team_id").alias("team_id"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from touchline.functions.exact import exact_mean, exact_sum
-from touchline.functions.rounding import pct, round_half_away
+from touchline.functions.rounding import pct, round_columns, round_half_away
 
 
 def _asc(name: str) -> Column:
@@ -115,12 +115,12 @@ def run_type_by_team(runs: DataFrame) -> DataFrame:
         exact_mean("distance_covered_m").alias("_distance"),
         exact_mean("speed_avg_kmh").alias("_speed"),
     )
-    team_runs = F.sum("runs").over(Window.partitionBy("team_id"))
-    return grouped.select(
+    team_runs = F.sum("runs").over(Window.partitionBy("team_id")).alias("_team_runs")
+    return grouped.select("*", team_runs).select(
         "team_id",
         "run_type",
         "runs",
-        pct("runs", team_runs).alias("pct_of_team_runs"),
+        pct("runs", "_team_runs").alias("pct_of_team_runs"),
         pct("_received", "runs").alias("pct_received"),
         round_half_away("_distance", 1).alias("avg_distance_m"),
         round_half_away("_speed", 1).alias("avg_speed_kmh"),
@@ -148,9 +148,9 @@ def possession_end_types(possessions: DataFrame) -> DataFrame:
     """Per possession end type: possessions and mean shot and loss expectation."""
     return possessions.groupBy("end_type").agg(
         F.count(F.lit(1)).alias("possessions"),
-        round_half_away(exact_mean("xshot"), 4).alias("avg_xshot"),
-        round_half_away(exact_mean("xloss"), 4).alias("avg_xloss"),
-    )
+        exact_mean("xshot").alias("avg_xshot"),
+        exact_mean("xloss").alias("avg_xloss"),
+    ).transform(lambda df: round_columns(df, {"avg_xshot": 4, "avg_xloss": 4}))
 
 
 def most_active_runners(metrics: DataFrame, min_tip: float = 45, k: int = 12) -> DataFrame:
