@@ -229,7 +229,7 @@ def _run_frame(runs: DataFrame) -> DataFrame:
 
 def fit_shot_model(runs: DataFrame):
     """Fit the shot model on runs whose outcome is known."""
-    return shot_model_pipeline().fit(_run_frame(runs).where(F.col("label").isNotNull()))
+    return shot_model_pipeline().fit(runs.transform(_run_frame).where(F.col("label").isNotNull()))
 
 
 def score_runs(model, runs: DataFrame) -> DataFrame:
@@ -241,9 +241,21 @@ def score_runs(model, runs: DataFrame) -> DataFrame:
     )
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder, so repeated passes scan it instead of its plan."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_shot_model(runs: DataFrame) -> DataFrame:
-    """Learn the chance that a run leads to a shot, then score every run."""
-    return score_runs(fit_shot_model(runs), runs)
+    """Learn the chance that a run leads to a shot, then score every run.
+
+    The several passes of fitting read a checkpointed copy of the runs.
+    """
+    stored = _materialised(runs.select(
+        "run_id", "match_id", "player_id", "run_type", *RUN_FEATURES, "led_to_shot"
+    ))
+    return score_runs(fit_shot_model(stored), stored)
 
 
 STYLE_RATES = [
@@ -289,10 +301,10 @@ def player_style_clusters(metrics: DataFrame, stg_matches: DataFrame, k: int = 4
     Player seasons without exposure in or out of possession have no rates
     and are left out; every other player season gets a style.
     """
-    seasons = player_seasons(metrics, stg_matches).where(
+    seasons = _materialised(player_seasons(metrics, stg_matches).where(
         F.col("minutes_tip").isNotNull() & (F.col("minutes_tip") > 0)
         & F.col("minutes_otip").isNotNull() & (F.col("minutes_otip") > 0)
-    )
+    ))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=STYLE_RATES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
