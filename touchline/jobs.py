@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.plans import analytics, landing, mapping, marts, quality, reports
 from touchline.plans.models import MODEL_LAYERS, PARTITIONING, Models
 from touchline.schemas import ENGAGEMENT_TYPES, EVENT_TYPES, PHASE_TYPES, POSITION_GROUPS, RUN_TYPES
-from touchline.sources.layers import publish
+from touchline.sources.layers import publish, read_layer, warehouse_root
 from touchline.sources.raw import read_table
 
 
@@ -351,6 +351,53 @@ def partner_mapping_check(spark: SparkSession, root: str) -> DataFrame:
     return mapping.partner_mapping_check(map_partner_match_ids(spark, root))
 
 
+# --- streams -----------------------------------------------------------------
+
+def _stream_home(spark: SparkSession, name: str, root: str) -> str:
+    """A stable folder per stream and source, holding its checkpoint and output."""
+    import hashlib
+
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{warehouse_root(spark)}/streams/{name}-{digest}"
+
+
+def stream_staged_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the event files of ``root`` as a stream; returns the staged table once caught up."""
+    from touchline.streaming import event_file_stream, run_staged_events
+
+    home = _stream_home(spark, "staged_events", root)
+    events = event_file_stream(spark, root, "match_events.parquet")
+    run_staged_events(events, f"{home}/table", f"{home}/checkpoint").awaitTermination()
+    staged = Models(spark, root).stg_dynamic_events.schema
+    return spark.read.schema(staged).parquet(f"{home}/table").select(*[f"`{c}`" for c in staged.fieldNames()])
+
+
+def stream_event_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running event counts per match and kind over the streamed event files of ``root``."""
+    from touchline.streaming import event_file_stream, run_event_type_counts
+
+    home = _stream_home(spark, "event_type_counts", root)
+    events = event_file_stream(spark, root, "match_events.parquet")
+    run_event_type_counts(events, f"{home}/table", f"{home}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{home}/table")
+
+
+def stream_player_match_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The player-match mart kept current from the streamed event files of ``root``."""
+    from touchline.streaming import event_file_stream, run_player_match_metrics
+
+    home = _stream_home(spark, "player_match_metrics", root)
+
+    def spine():
+        m = Models(spark, root)
+        return m.player_matches, m.stg_matches
+
+    events = event_file_stream(spark, root, "match_events.parquet")
+    run_player_match_metrics(events, spine, f"{home}/warehouse", f"{home}/checkpoint").awaitTermination()
+    schema = Models(spark, root).player_match_metrics.schema
+    return read_layer(spark, f"{home}/warehouse", "marts", "player_match_metrics", schema)
+
+
 # --- analytics ---------------------------------------------------------------
 
 def approx_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:

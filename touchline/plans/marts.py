@@ -128,6 +128,13 @@ def player_match_metrics(
     absent from ``player_matches`` do not reach this table.
     """
     measures = player_event_measures(stacked_measures(runs, options, engagements))
+    return player_match_metrics_from_measures(player_matches, stg_matches, measures)
+
+
+def player_match_metrics_from_measures(
+    player_matches: DataFrame, stg_matches: DataFrame, measures: DataFrame
+) -> DataFrame:
+    """The player mart from per-player event measures (see ``player_event_measures``)."""
     spine = player_matches.join(match_facts(stg_matches), "match_id", "inner")
     m = spine.alias("s").join(
         measures.alias("m"),
