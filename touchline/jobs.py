@@ -351,6 +351,22 @@ def partner_mapping_check(spark: SparkSession, root: str) -> DataFrame:
     return mapping.partner_mapping_check(map_partner_match_ids(spark, root))
 
 
+# --- builds ------------------------------------------------------------------
+
+def full_refresh_build(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every layer in dependency order, checking rules after each model."""
+    from touchline.plans import build
+
+    return build.full_refresh_build(spark, root, warehouse_root(spark))
+
+
+def update_run(spark: SparkSession, root: str) -> DataFrame:
+    """List the files still to land, then rebuild every layer in full."""
+    from touchline.plans import build
+
+    return build.update_run(spark, root, warehouse_root(spark))
+
+
 # --- streams -----------------------------------------------------------------
 
 def _stream_home(spark: SparkSession, name: str, root: str) -> str:
