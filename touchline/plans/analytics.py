@@ -8,7 +8,7 @@ Spark ML's distributed optimisers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -90,10 +90,17 @@ def team_elo_ratings(stg_matches: DataFrame, chosen_documents: DataFrame) -> Dat
     different teams. Each round rates every ready match at once as a join
     of the pending matches with the current ratings, so the number of Spark
     steps is the longest chain of dependent matches, not the match count.
-    Round state is checkpointed to the shared folder to keep plans short.
+    The round state is written to the shared folder and read back, so every
+    round plans against stored tables and a lost executor replays one round.
     """
     spark = stg_matches.sparkSession
-    shared_dir(spark)
+    folder = f"{shared_dir(spark)}/elo-{uuid.uuid4().hex}"
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = f"{folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
     games = _elo_games(stg_matches, chosen_documents)
     timeline = games.select(
         "match_id", "kicked_off_at", F.explode(F.array_distinct(F.array("home", "away"))).alias("team_id")
@@ -101,16 +108,21 @@ def team_elo_ratings(stg_matches: DataFrame, chosen_documents: DataFrame) -> Dat
     seq = timeline.withColumn(
         "seq", F.row_number().over(Window.partitionBy("team_id").orderBy("kicked_off_at", "match_id"))
     )
-    pending = (
+    pending = stored(
         games.join(seq.select("match_id", F.col("team_id").alias("home"), F.col("seq").alias("home_seq")), ["match_id", "home"])
         .join(seq.select("match_id", F.col("team_id").alias("away"), F.col("seq").alias("away_seq")), ["match_id", "away"])
-        .select("match_id", "home", "away", "_sign", "home_seq", "away_seq")
-        .checkpoint()
+        .select("match_id", "home", "away", "_sign", "home_seq", "away_seq"),
+        "pending-0",
     )
-    state = seq.groupBy("team_id").agg(F.count(F.lit(1)).alias("total")).select(
-        "team_id", F.lit(ELO_START).alias("rating"), F.lit(0).cast("bigint").alias("done"), "total"
-    ).checkpoint()
+    state = stored(
+        seq.groupBy("team_id").agg(F.count(F.lit(1)).alias("total")).select(
+            "team_id", F.lit(ELO_START).alias("rating"), F.lit(0).cast("bigint").alias("done"), "total"
+        ),
+        "state-0",
+    )
+    step = 0
     while True:
+        step += 1
         h = state.select(F.col("team_id").alias("home"), F.col("rating").alias("H"), F.col("done").alias("h_done"))
         a = state.select(F.col("team_id").alias("away"), F.col("rating").alias("A"), F.col("done").alias("a_done"))
         ready = (
@@ -119,12 +131,12 @@ def team_elo_ratings(stg_matches: DataFrame, chosen_documents: DataFrame) -> Dat
         )
         expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("A") - F.col("H")) / ELO_SCALE))
         score = (F.col("_sign") + 1.0) / 2.0
-        rated = ready.select(
+        rated = stored(ready.select(
             "match_id", "home", "away",
             (F.col("H") + ELO_K * (score - expected)).alias("home_new"),
             (F.col("A") + ELO_K * (expected - score)).alias("away_new"),
             "H",
-        ).checkpoint()
+        ), f"rated-{step}")
         if rated.isEmpty():
             break
         updates = rated.select(
@@ -135,17 +147,16 @@ def team_elo_ratings(stg_matches: DataFrame, chosen_documents: DataFrame) -> Dat
                 F.col("away").alias("team_id"), F.col("away_new").alias("new_rating")
             )
         )
-        state = (
-            state.join(updates, "team_id", "left")
-            .select(
+        state = stored(
+            state.join(updates, "team_id", "left").select(
                 "team_id",
                 F.coalesce("new_rating", "rating").alias("rating"),
                 (F.col("done") + F.when(F.col("new_rating").isNotNull(), 1).otherwise(0)).cast("bigint").alias("done"),
                 "total",
-            )
-            .checkpoint()
+            ),
+            f"state-{step}",
         )
-        pending = pending.join(rated.select("match_id"), "match_id", "left_anti").checkpoint()
+        pending = stored(pending.join(rated.select("match_id"), "match_id", "left_anti"), f"pending-{step}")
     return state.select("team_id", F.col("done").alias("matches"), "rating")
 
 
