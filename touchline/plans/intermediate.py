@@ -72,20 +72,13 @@ def split_by_type(events: DataFrame, event_type: str, key: str, spec: list[tuple
     columns. Repeated rows stay, so the key may repeat for the rules to find.
     """
     leading = [
-        surrogate_key("match_id", "event_id").alias(key),
-        F.col("event_id"),
-        F.col("match_id"),
-        F.col("period"),
-        F.col("minute_start"),
-        F.col("duration").alias("duration_seconds"),
-        F.col("player_id"),
-        F.col("player_name"),
-        F.col("team_id"),
-        F.col("team_shortname").alias("team_name"),
-        F.col("player_position").alias("position_acronym"),
+        f"CASE WHEN match_id IS NULL OR event_id IS NULL THEN NULL "
+        f"ELSE concat(CAST(match_id AS STRING), '-', event_id) END AS {key}",
+        "event_id", "match_id", "period", "minute_start", "duration AS duration_seconds", "player_id",
+        "player_name", "team_id", "team_shortname AS team_name", "player_position AS position_acronym",
     ]
-    rest = [F.col(src).alias(out) for out, src in spec]
-    return events.where(F.col("event_type") == F.lit(event_type)).select(*leading, *rest)
+    rest = [f"`{src}` AS `{out}`" for out, src in spec]
+    return events.where(F.col("event_type") == F.lit(event_type)).selectExpr(*leading, *rest)
 
 
 RUN_SPEC = [

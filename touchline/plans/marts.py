@@ -30,20 +30,6 @@ _NARROW = [
 ]
 
 
-def _narrow(df: DataFrame, kind: str, mapping: dict[str, Column]) -> DataFrame:
-    cols = []
-    for name in _NARROW:
-        if name == _KIND:
-            cols.append(F.lit(kind).alias(_KIND))
-        elif name in ("match_id", "player_id", "team_id"):
-            cols.append(F.col(name))
-        else:
-            cols.append(mapping.get(name, F.lit(None)).alias(name))
-    return df.select(*cols).select(
-        *[F.col(c).cast(t) for c, t in zip(_NARROW, _NARROW_TYPES, strict=True)]
-    )
-
-
 _NARROW_TYPES = [
     "bigint", "bigint", "bigint", "string",
     "boolean", "boolean", "boolean", "boolean", "double", "double", "double",
@@ -51,21 +37,32 @@ _NARROW_TYPES = [
 ]
 
 
+def _narrow(df: DataFrame, kind: str, mapping: dict[str, str]) -> DataFrame:
+    """One event table in the shared narrow shape; ``mapping`` gives SQL for its own measures."""
+    exprs = []
+    for name, kind_type in zip(_NARROW, _NARROW_TYPES, strict=True):
+        if name == _KIND:
+            exprs.append(f"'{kind}' AS {_KIND}")
+        elif name in ("match_id", "player_id", "team_id"):
+            exprs.append(f"CAST({name} AS {kind_type}) AS {name}")
+        else:
+            exprs.append(f"CAST({mapping.get(name, 'NULL')} AS {kind_type}) AS {name}")
+    return df.selectExpr(*exprs)
+
+
 def stacked_measures(runs: DataFrame, options: DataFrame, engagements: DataFrame) -> DataFrame:
     """The three event tables in one narrow shape, tagged by kind."""
     r = _narrow(runs, "run", {
-        "in_behind": F.col("is_run_in_behind"), "dangerous": F.col("is_dangerous"),
-        "received": F.col("was_received"), "run_distance": F.col("distance_covered_m"),
-        "run_speed": F.col("speed_avg_kmh"),
+        "in_behind": "is_run_in_behind", "dangerous": "is_dangerous", "received": "was_received",
+        "run_distance": "distance_covered_m", "run_speed": "speed_avg_kmh",
     })
     o = _narrow(options, "option", {
-        "dangerous": F.col("is_dangerous"), "received": F.col("was_received"),
-        "last_line": F.col("breaks_last_line"), "option_xthreat": F.col("xthreat"),
+        "dangerous": "is_dangerous", "received": "was_received", "last_line": "breaks_last_line",
+        "option_xthreat": "xthreat",
     })
     e = _narrow(engagements, "engagement", {
-        "engagement_type": F.col("engagement_type"),
-        "beaten": F.col("was_beaten_by_ball") | F.col("was_beaten_by_movement"),
-        "forced_back": F.col("forced_backward_pass"), "stopped": F.col("stopped_danger"),
+        "engagement_type": "engagement_type", "beaten": "was_beaten_by_ball OR was_beaten_by_movement",
+        "forced_back": "forced_backward_pass", "stopped": "stopped_danger",
     })
     return r.unionByName(o).unionByName(e)
 
