@@ -126,3 +126,21 @@ def test_team_phase_share_is_null_without_time(spark):
     assert got[(10, "T", "build_up")].pct_of_possession_time is None
     assert got[(20, "U", "build_up")].pct_of_possession_time == 75.0
     assert got[(20, "u ", "finish")].team_phase_id == "1-20-finish"
+
+
+def test_quality_report_counts_agree_with_the_single_checks(spark):
+    from touchline import jobs
+
+    from conftest import data_dir
+
+    root = data_dir("odd")
+    report = {(r.rule_type, r.model, r.column_name): (r.failures, r.passed) for r in jobs.quality_report(spark, root).collect()}
+    assert len(report) == 62
+    grain = jobs.event_grain_check(spark, root).count()
+    assert report[("grain", "stg_dynamic_events", "match_id,event_id")] == (grain, grain == 0)
+    bad_types = jobs.event_type_values_check(spark, root).count()
+    assert report[("accepted_values", "stg_dynamic_events", "event_type")][0] == bad_types
+    nulls = {(r.model, r.column_name): r.null_rows for r in jobs.not_null_check(spark, root).collect()}
+    for (rule, model, column), (failures, _) in report.items():
+        if rule == "not_null":
+            assert nulls[(model, column)] == failures

@@ -267,7 +267,12 @@ def not_null_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Failures of every declared rule."""
+    """Failures of every declared rule over the models of ``root``.
+
+    The same rules gate ``full_refresh_build`` right after each model is
+    written; ``touchline.plans.build.quality_report_of_build`` evaluates them
+    on freshly stored tables instead.
+    """
     return quality.quality_report(_rule_models(spark, root))
 
 

@@ -86,16 +86,11 @@ def model_rule_counts(name: str, stored: Stored) -> DataFrame | None:
     return out
 
 
-def full_refresh_build(
+def build_layers(
     spark: SparkSession, root: str, warehouse: str | None = None, loaded_at: Column | None = None,
-    stop_on_failure: bool = True,
-) -> DataFrame:
-    """Rebuild every layer from the raw tables under ``root``; returns one status row per model.
-
-    ``status`` is ``success``, ``failed rules`` (the model was written but a
-    rule failed) or ``skipped`` (an upstream model failed). With
-    ``stop_on_failure`` false, failures are reported but dependants still build.
-    """
+    stop_on_failure: bool = True, check_rules: bool = True,
+) -> tuple[list[tuple], Stored]:
+    """Write every model in dependency order; returns status rows and the stored tables."""
     loaded = loaded_at if loaded_at is not None else build_timestamp()
     stored: Stored = {}
     state: dict[str, str] = {}
@@ -109,15 +104,36 @@ def full_refresh_build(
             continue
         stored[name] = publish(spark, build(spark, root, stored, loaded), layer, name,
                                PARTITIONING.get(name, ()), root=warehouse)
-        counts = model_rule_counts(name, stored)
+        counts = model_rule_counts(name, stored) if check_rules else None
         failed = [] if counts is None else [
             f"{r['rule_type']}({r['column_name']})={r['failures']}" for r in counts.where("failures > 0").collect()
         ]
-        row_count = stored[name].count()
         state[name] = "failed rules" if failed else "success"
-        rows.append((step, layer, name, state[name], row_count, len(failed), "; ".join(failed) or None))
-    schema = "step int, layer string, model string, status string, rows bigint, failed_rules int, detail string"
-    return spark.createDataFrame(rows, schema)
+        rows.append((step, layer, name, state[name], stored[name].count(), len(failed), "; ".join(failed) or None))
+    return rows, stored
+
+
+STATUS_SCHEMA = "step int, layer string, model string, status string, rows bigint, failed_rules int, detail string"
+
+
+def full_refresh_build(
+    spark: SparkSession, root: str, warehouse: str | None = None, loaded_at: Column | None = None,
+    stop_on_failure: bool = True,
+) -> DataFrame:
+    """Rebuild every layer from the raw tables under ``root``; returns one status row per model.
+
+    ``status`` is ``success``, ``failed rules`` (the model was written but a
+    rule failed) or ``skipped`` (an upstream model failed). With
+    ``stop_on_failure`` false, failures are reported but dependants still build.
+    """
+    rows, _ = build_layers(spark, root, warehouse, loaded_at, stop_on_failure)
+    return spark.createDataFrame(rows, STATUS_SCHEMA)
+
+
+def quality_report_of_build(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Write every layer, then evaluate every declared rule on the stored tables."""
+    _, stored = build_layers(spark, root, warehouse, stop_on_failure=False, check_rules=False)
+    return quality.quality_report(stored)
 
 
 def update_run(spark: SparkSession, root: str, warehouse: str | None = None, force: bool = False) -> DataFrame:
@@ -131,7 +147,5 @@ def update_run(spark: SparkSession, root: str, warehouse: str | None = None, for
     pending = landing.pending_files(read_table(spark, root, "match_index"), read_table(spark, root, "landed_files"), force)
     to_land = pending.count()
     build = full_refresh_build(spark, root, warehouse)
-    land = spark.createDataFrame(
-        [(0, "landing", "pending_files", "planned", to_land, 0, None)], build.schema
-    )
+    land = spark.createDataFrame([(0, "landing", "pending_files", "planned", to_land, 0, None)], STATUS_SCHEMA)
     return land.unionByName(build)
