@@ -192,6 +192,11 @@ def possession_end_types(spark: SparkSession, root: str) -> DataFrame:
     return reports.possession_end_types(Models(spark, root).player_possessions)
 
 
+def player_possession_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per player: matches, possessions and mean shot and loss expectation."""
+    return reports.player_possession_profile(Models(spark, root).player_possessions)
+
+
 def table_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Layer, model and exact row count of every stored model."""
     m = Models(spark, root)

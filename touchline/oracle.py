@@ -119,6 +119,14 @@ ORACLE_SQL: dict[str, str] = {
         FROM player_possessions GROUP BY end_type""",
         "player_possessions",
     ),
+    "player_possession_profile": with_models(
+        f"""SELECT player_id, max(player_name) AS player_name, count(DISTINCT match_id) AS matches,
+        count(*) AS possessions,
+        {X.round_half_away(X.exact_mean("xshot"), 4)} AS avg_xshot,
+        {X.round_half_away(X.exact_mean("xloss"), 4)} AS avg_xloss
+        FROM player_possessions GROUP BY player_id""",
+        "player_possessions",
+    ),
     "most_active_runners": with_models(
         f"""SELECT player_name, team_name, matches, minutes_tip, off_ball_runs,
         CAST(off_ball_runs AS DOUBLE) / minutes_tip * 30 AS runs_per_30_tip FROM (

@@ -207,3 +207,19 @@ def table_inventory(models: dict[str, DataFrame], layers: dict[str, str]) -> Dat
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.orderBy("layer", "model")
+
+
+def player_possession_profile(possessions: DataFrame) -> DataFrame:
+    """Per player: matches, possessions and mean shot and loss expectation of the player's possessions.
+
+    Grouped by ``player_id`` (null forms a group); the name shown is the
+    greatest spelling. Means skip missing expectations and are rounded to
+    four places, like the possession end-type report.
+    """
+    return possessions.groupBy("player_id").agg(
+        F.max("player_name").alias("player_name"),
+        F.count_distinct("match_id").alias("matches"),
+        F.count(F.lit(1)).alias("possessions"),
+        exact_mean("xshot").alias("avg_xshot"),
+        exact_mean("xloss").alias("avg_xloss"),
+    ).transform(lambda df: round_columns(df, {"avg_xshot": 4, "avg_xloss": 4}))
