@@ -78,3 +78,30 @@ def test_sums_stay_inside_the_aggregation(spark):
     df = spark.range(100).select((F.col("id") / 7).alias("x"))
     plan = df.agg(exact_sum("x")).select("*")._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_shaping_operators(spark):
+    from pyspark.sql import Row
+
+    from touchline.operators import (
+        conditional_counts, flatten, join_onto_spine, pct_where, rounded_sums, stack_labelled, unnest,
+    )
+
+    df = spark.createDataFrame(
+        [Row(k=1, s=Row(a=Row(b=5)), xs=[1, 2], f=True, v=1.005), Row(k=1, s=None, xs=[], f=None, v=0.285),
+         Row(k=2, s=Row(a=None), xs=None, f=False, v=None)],
+        "k int, s struct<a: struct<b: int>>, xs array<int>, f boolean, v double")
+    assert [r.b for r in flatten(df, {"b": "s.a.b"}).collect()] == [5, None, None]
+    assert unnest(df, "xs", ["k"]).count() == 2
+    counts = {r.k: (r.yes, r.no) for r in conditional_counts(df, ["k"], {"yes": F.col("f"), "no": ~F.col("f")}).collect()}
+    assert counts == {1: (1, 0), 2: (0, 1)}
+    shares = {r.k: r.p for r in df.groupBy("k").agg(pct_where("f").alias("p")).collect()}
+    assert shares == {1: 50.0, 2: 0.0}
+    sums = {r.k: (r.total, r.mean) for r in rounded_sums(df, ["k"], {"total": ("v", 2)}, {"mean": ("v", 2)}).collect()}
+    assert sums == {1: (1.29, 0.64), 2: (None, None)}  # the exact mean lies just below 0.645
+    spine = spark.createDataFrame([(1,), (2,), (3,)], "k int")
+    agg = spark.createDataFrame([(1, 4)], "k int, n long")
+    joined = {r.k: r.n for r in join_onto_spine(spine, [agg], ["k"], ["n"]).collect()}
+    assert joined == {1: 4, 2: 0, 3: 0}
+    stacked = stack_labelled({"a": spine, "b": spine}, "layer")
+    assert stacked.columns == ["layer", "k"] and stacked.count() == 6

@@ -12,9 +12,19 @@ from touchline.operators.checks import (
     key_profile,
 )
 from touchline.operators.selection import pick_one, share_of_total, top_k
+from touchline.operators.shaping import (
+    conditional_counts,
+    flatten,
+    join_onto_spine,
+    pct_where,
+    rounded_sums,
+    stack_labelled,
+    unnest,
+)
 
 __all__ = [
     "check_accepted_values", "check_grain", "check_group_size", "check_not_null",
     "check_part_within_whole", "check_relationship", "check_unique", "count_rows",
-    "key_profile", "pick_one", "share_of_total", "top_k",
+    "key_profile", "pick_one", "share_of_total", "top_k", "conditional_counts", "flatten",
+    "join_onto_spine", "pct_where", "rounded_sums", "stack_labelled", "unnest",
 ]

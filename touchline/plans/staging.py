@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.shaping import flatten
 from touchline.sources.provenance import build_timestamp, with_provenance
 
 
@@ -25,23 +26,25 @@ def kickoff_wall_clock(date_time: Column) -> Column:
 def stg_matches(documents: DataFrame, loaded_at: Column | None = None) -> DataFrame:
     """One flat row per match document, every document kept."""
     kicked_off = kickoff_wall_clock(F.col("date_time"))
-    return documents.select(
-        F.col("id").alias("match_id"),
-        kicked_off.alias("kicked_off_at"),
-        kicked_off.cast("date").alias("match_date"),
-        F.col("competition_edition.competition.name").alias("competition_name"),
-        F.col("competition_edition.season.name").alias("season_name"),
-        F.col("home_team.id").alias("home_team_id"),
-        F.col("home_team.short_name").alias("home_team_name"),
-        F.col("away_team.id").alias("away_team_id"),
-        F.col("away_team.short_name").alias("away_team_name"),
-        "home_team_score",
-        "away_team_score",
-        F.col("stadium.name").alias("stadium_name"),
-        "pitch_length",
-        "pitch_width",
-        F.col("source_file").alias("_source_file"),
-        _loaded(loaded_at).alias("_loaded_at"),
+    flat = flatten(documents.withColumn("_kicked_off_at", kicked_off), {
+        "match_id": "id",
+        "kicked_off_at": "_kicked_off_at",
+        "competition_name": "competition_edition.competition.name",
+        "season_name": "competition_edition.season.name",
+        "home_team_id": "home_team.id",
+        "home_team_name": "home_team.short_name",
+        "away_team_id": "away_team.id",
+        "away_team_name": "away_team.short_name",
+        "home_team_score": "home_team_score",
+        "away_team_score": "away_team_score",
+        "stadium_name": "stadium.name",
+        "pitch_length": "pitch_length",
+        "pitch_width": "pitch_width",
+        "_source_file": "source_file",
+    })
+    return flat.select(
+        "match_id", "kicked_off_at", F.col("kicked_off_at").cast("date").alias("match_date"),
+        *flat.columns[2:], _loaded(loaded_at).alias("_loaded_at"),
     )
 
 
