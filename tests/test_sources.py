@@ -22,6 +22,7 @@ def write(folder: str, name: str, text: str) -> None:
 
 
 def test_columns_align_by_header_name(spark):
+    # The file contents are made up for the test.
     folder = tempfile.mkdtemp(prefix="csv-")
     write(folder, "1_dynamic_events.csv", "match_id,event_id,duration,dangerous\n1,a,1.5,true\n1,b,,false\n")
     write(folder, "2_dynamic_events.csv", "dangerous,duration,event_id,match_id\ntrue,2.25,a,2\n")
