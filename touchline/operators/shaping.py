@@ -60,8 +60,20 @@ def join_onto_spine(spine: DataFrame, aggregates: Sequence[DataFrame], keys: Seq
 
 def stack_labelled(frames: Mapping[str, DataFrame], label: str = "label") -> DataFrame:
     """``UNION ALL`` of frames with the same columns, each tagged with its label."""
-    tagged = [df.select(F.lit(name).alias(label), *df.columns) for name, df in frames.items()]
-    out = tagged[0]
-    for df in tagged[1:]:
-        out = out.unionByName(df)
-    return out
+    return union_all([df.select(F.lit(name).alias(label), *df.columns) for name, df in frames.items()])
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """``unionByName`` of many frames as a balanced tree.
+
+    Each union is analysed when it is created, over everything below it; a
+    balanced tree keeps that work to ``n log n`` instead of growing with the
+    square of the number of frames.
+    """
+    level = list(frames)
+    while len(level) > 1:
+        paired = [level[i].unionByName(level[i + 1]) for i in range(0, len(level) - 1, 2)]
+        if len(level) % 2:
+            paired.append(level[-1])
+        level = paired
+    return level[0]

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import checks
+from touchline.operators.shaping import union_all
 from touchline.plans import intermediate, landing, marts, quality, staging
 from touchline.plans.models import MODEL_LAYERS, PARTITIONING
 from touchline.sources.layers import publish
@@ -80,10 +81,7 @@ def model_rule_counts(name: str, stored: Stored) -> DataFrame | None:
         frames.append(single("part_within_whole", "runs_received", quality.runs_received_check(df)))
     if not frames:
         return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_all(frames)
 
 
 def build_layers(

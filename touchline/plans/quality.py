@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.operators import checks
+from touchline.operators.shaping import union_all
 from touchline.plans.intermediate import ENGAGEMENT, OPTION, RUN
 
 # Declared not-null rules per model.
@@ -71,10 +72,7 @@ def not_null_counts(model: str, df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_all(frames)
 
 
 def not_null_check(models: Mapping[str, DataFrame], rules: Mapping[str, list[str]] = NOT_NULL_RULES) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from touchline.functions.exact import exact_mean, exact_sum
 from touchline.functions.rounding import pct, round_columns, round_half_away
+from touchline.operators.shaping import union_all
 
 
 def _asc(name: str) -> Column:
@@ -203,10 +204,7 @@ def table_inventory(models: dict[str, DataFrame], layers: dict[str, str]) -> Dat
         )
         for name, df in models.items()
     ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.orderBy("layer", "model")
+    return union_all(frames).orderBy("layer", "model")
 
 
 def player_possession_profile(possessions: DataFrame) -> DataFrame:
