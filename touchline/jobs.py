@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import analytics, landing, mapping, marts, quality, reports
+from touchline.plans import analytics, landing, mapping, quality, reports
 from touchline.plans.models import MODEL_LAYERS, PARTITIONING, Models
 from touchline.schemas import ENGAGEMENT_TYPES, EVENT_TYPES, PHASE_TYPES, POSITION_GROUPS, RUN_TYPES
 from touchline.sources.layers import publish, read_layer, warehouse_root
@@ -462,6 +462,6 @@ def player_style_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "Models", "annotations", "analytics", "landing", "mapping",
-    "marts", "quality", "reports", "publish", "read_table", "MODEL_LAYERS", "PARTITIONING",
+    "quality", "reports", "publish", "read_table", "MODEL_LAYERS", "PARTITIONING",
     "ENGAGEMENT_TYPES", "EVENT_TYPES", "PHASE_TYPES", "POSITION_GROUPS", "RUN_TYPES",
 }]
