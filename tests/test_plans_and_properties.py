@@ -65,3 +65,40 @@ def test_layers_reconcile(spark):
     assert all(v["staging (filtered)"] == v["intermediate"] for v in pairs.values())
     phases = jobs.phase_layer_reconciliation(spark, root).collect()[0]
     assert phases.staging_rows == phases.intermediate_rows
+
+
+def test_rolling_form_matches_a_brute_force_window(spark):
+    from fractions import Fraction
+
+
+    from test_functions import reference_round
+
+    root = data_dir("sf0.1")
+    m = Models(spark, root)
+    got = {(r.player_id, r.match_id): r for r in jobs.player_form_rolling(spark, root).collect()}
+    kick = {}
+    for r in m.stg_matches.select("match_id", "kicked_off_at").collect():
+        if r.kicked_off_at is not None:
+            kick[r.match_id] = min(kick.get(r.match_id, r.kicked_off_at), r.kicked_off_at)
+    best = {}
+    for r in m.player_match_metrics.where("player_id IS NOT NULL").collect():
+        rank = (r.minutes_played, r.minutes_tip, r.minutes_otip, r.off_ball_runs, r.on_ball_engagements, r.player_name)
+        key = (r.player_id, r.match_id)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r)
+    history = {}
+    for (pid, _), (_, r) in best.items():
+        history.setdefault(pid, []).append(r)
+    assert len(got) == len(best)
+    for pid, rows in history.items():
+        rows.sort(key=lambda r: (kick.get(r.match_id) is not None, kick.get(r.match_id) or 0, r.match_id))
+        for i, r in enumerate(rows):
+            window = rows[max(0, i - 4): i + 1]
+            clocks = [Fraction(w.minutes_tip) for w in window if w.minutes_tip is not None]
+            tip = reference_round(float(sum(clocks)), 1) if clocks else None
+            runs = sum(w.off_ball_runs for w in window)
+            out = got[(pid, r.match_id)]
+            assert out.window_matches == len(window) and out.window_off_ball_runs == runs
+            assert out.window_minutes_tip == tip
+            expected = reference_round(runs * 30.0 / tip, 2) if tip else None
+            assert out.off_ball_runs_per_30_tip == expected

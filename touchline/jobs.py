@@ -197,6 +197,12 @@ def player_possession_profile(spark: SparkSession, root: str) -> DataFrame:
     return reports.player_possession_profile(Models(spark, root).player_possessions)
 
 
+def player_form_rolling(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's run and engagement rates over the last five matches, match by match."""
+    m = Models(spark, root)
+    return reports.player_form_rolling(m.player_match_metrics, m.stg_matches)
+
+
 def table_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Layer, model and exact row count of every stored model."""
     m = Models(spark, root)

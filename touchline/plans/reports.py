@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from touchline.functions.exact import exact_mean, exact_sum
-from touchline.functions.rounding import pct, round_columns, round_half_away
+from touchline.functions.exact import exact_mean, exact_sum, exact_sum_sql
+from touchline.functions.rounding import pct, per_30_sql, round_columns, round_half_away
 from touchline.operators.shaping import union_all
 
 
@@ -221,3 +221,53 @@ def player_possession_profile(possessions: DataFrame) -> DataFrame:
         exact_mean("xshot").alias("avg_xshot"),
         exact_mean("xloss").alias("avg_xloss"),
     ).transform(lambda df: round_columns(df, {"avg_xshot": 4, "avg_xloss": 4}))
+
+
+def player_form_rolling(metrics: DataFrame, stg_matches: DataFrame, matches: int = 5) -> DataFrame:
+    """Each player's off-ball run and engagement rates over the player's last ``matches`` matches.
+
+    One row per player and match (a match with repeated documents counts
+    once); rows follow each player's matches in kick-off order; the window is
+    partitioned by player and bounded to the preceding rows, so it never
+    gathers more than one player's history in a task. Rates are recomputed
+    from the window's summed counts and minutes, never averaged.
+    """
+    kickoffs = stg_matches.groupBy("match_id").agg(F.min("kicked_off_at").alias("kicked_off_at"))
+    # Repeated documents repeat an appearance; keep one row per player and
+    # match, the greatest by value, so the choice never depends on row order.
+    appearance = F.max(F.struct(
+        "minutes_played", "minutes_tip", "minutes_otip", "off_ball_runs", "on_ball_engagements", "player_name",
+    )).alias("a")
+    rows = (
+        metrics.where(F.col("player_id").isNotNull())
+        .groupBy("player_id", "match_id").agg(appearance)
+        .select("player_id", "match_id", "a.*")
+        .join(kickoffs, "match_id", "left")
+    )
+    last = (
+        Window.partitionBy("player_id")
+        .orderBy(F.col("kicked_off_at").asc_nulls_first(), F.col("match_id").asc_nulls_first())
+        .rowsBetween(-(matches - 1), Window.currentRow)
+    )
+    frame = (
+        " OVER (PARTITION BY player_id ORDER BY kicked_off_at ASC NULLS FIRST, match_id ASC NULLS FIRST"
+        f" ROWS BETWEEN {matches - 1} PRECEDING AND CURRENT ROW)"
+    )
+    windowed = rows.select(
+        "player_id", "player_name", "match_id", "kicked_off_at",
+        F.count(F.lit(1)).over(last).alias("window_matches"),
+        F.expr(exact_sum_sql("minutes_tip", frame)).alias("_tip"),
+        F.expr(exact_sum_sql("minutes_otip", frame)).alias("_otip"),
+        F.sum("off_ball_runs").over(last).alias("window_off_ball_runs"),
+        F.sum("on_ball_engagements").over(last).alias("window_on_ball_engagements"),
+    )
+    windowed = windowed.withColumns({
+        "window_minutes_tip": round_half_away("_tip", 1),
+        "window_minutes_otip": round_half_away("_otip", 1),
+    })
+    return windowed.select(
+        "player_id", "player_name", "match_id", "kicked_off_at", "window_matches",
+        "window_minutes_tip", "window_minutes_otip", "window_off_ball_runs", "window_on_ball_engagements",
+        F.expr(per_30_sql("window_off_ball_runs", "window_minutes_tip")).alias("off_ball_runs_per_30_tip"),
+        F.expr(per_30_sql("window_on_ball_engagements", "window_minutes_otip")).alias("engagements_per_30_otip"),
+    )
