@@ -203,6 +203,12 @@ def player_form_rolling(spark: SparkSession, root: str) -> DataFrame:
     return reports.player_form_rolling(m.player_match_metrics, m.stg_matches)
 
 
+def team_pressing_by_third(spark: SparkSession, root: str) -> DataFrame:
+    """Per team, season and pitch third: engagements, share and rate per 30 OTIP."""
+    m = Models(spark, root)
+    return reports.team_pressing_by_third(m.on_ball_engagements, m.team_possession_clock, m.stg_matches)
+
+
 def table_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Layer, model and exact row count of every stored model."""
     m = Models(spark, root)

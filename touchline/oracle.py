@@ -127,6 +127,25 @@ ORACLE_SQL: dict[str, str] = {
         FROM player_possessions GROUP BY player_id""",
         "player_possessions",
     ),
+    "team_pressing_by_third": with_models(
+        f"""SELECT c.team_id, c.season_name, c.third_start, c.engagements,
+          {X.pct("c.engagements", "sum(c.engagements) OVER (PARTITION BY c.team_id, c.season_name)")} AS pct_of_team_engagements,
+          m.minutes_otip,
+          {X.per_30("c.engagements", "m.minutes_otip")} AS engagements_per_30_otip
+        FROM (
+          SELECT e.team_id, s.season_name, e.third_start, count(*) AS engagements
+          FROM on_ball_engagements e JOIN (SELECT DISTINCT match_id, season_name FROM stg_matches) s
+            ON e.match_id = s.match_id
+          GROUP BY e.team_id, s.season_name, e.third_start) c
+        LEFT JOIN (
+          SELECT k.team_id, s.season_name,
+                 {X.round_half_away(X.exact_sum("k.team_minutes_otip"), 1)} AS minutes_otip
+          FROM team_possession_clock k JOIN (SELECT DISTINCT match_id, season_name FROM stg_matches) s
+            ON k.match_id = s.match_id
+          GROUP BY k.team_id, s.season_name) m
+          ON c.team_id IS NOT DISTINCT FROM m.team_id AND c.season_name IS NOT DISTINCT FROM m.season_name""",
+        "on_ball_engagements", "team_possession_clock", "stg_matches",
+    ),
     "most_active_runners": with_models(
         f"""SELECT player_name, team_name, matches, minutes_tip, off_ball_runs,
         CAST(off_ball_runs AS DOUBLE) / minutes_tip * 30 AS runs_per_30_tip FROM (

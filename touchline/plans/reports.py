@@ -271,3 +271,38 @@ def player_form_rolling(metrics: DataFrame, stg_matches: DataFrame, matches: int
         F.expr(per_30_sql("window_off_ball_runs", "window_minutes_tip")).alias("off_ball_runs_per_30_tip"),
         F.expr(per_30_sql("window_on_ball_engagements", "window_minutes_otip")).alias("engagements_per_30_otip"),
     )
+
+
+def team_pressing_by_third(engagements: DataFrame, clock: DataFrame, stg_matches: DataFrame) -> DataFrame:
+    """Per team, season and pitch third where engagements start: count, share and rate per 30 OTIP.
+
+    The rate divides by the team's summed out-of-possession minutes of the
+    season (match clocks as rounded in the team clock), so thirds of one
+    team and season share a denominator. Seasons come from the distinct
+    (match, season) pairs of the documents, so a re-landed document does not
+    count a match twice.
+    """
+    seasons = stg_matches.select("match_id", "season_name").distinct()
+    counts = (
+        engagements.join(seasons, "match_id", "inner")
+        .groupBy("team_id", "season_name", "third_start")
+        .agg(F.count(F.lit(1)).alias("engagements"))
+    )
+    minutes = (
+        clock.join(seasons, "match_id", "inner")
+        .groupBy("team_id", "season_name")
+        .agg(exact_sum("team_minutes_otip").alias("minutes_otip"))
+        .transform(lambda df: round_columns(df, {"minutes_otip": 1}))
+    )
+    team_total = F.sum("engagements").over(Window.partitionBy("team_id", "season_name")).alias("_team_engagements")
+    joined = counts.select("*", team_total).alias("c").join(
+        minutes.alias("m"),
+        F.col("c.team_id").eqNullSafe(F.col("m.team_id")) & F.col("c.season_name").eqNullSafe(F.col("m.season_name")),
+        "left",
+    )
+    return joined.select(
+        F.col("c.team_id").alias("team_id"), F.col("c.season_name").alias("season_name"), "third_start",
+        "engagements", pct("engagements", "_team_engagements").alias("pct_of_team_engagements"),
+        F.col("m.minutes_otip").alias("minutes_otip"),
+        F.expr(per_30_sql("engagements", "m.minutes_otip")).alias("engagements_per_30_otip"),
+    )
