@@ -46,3 +46,14 @@ def test_a_failing_rule_skips_the_dependants(spark):
     report = {(r.rule_type, r.model): r.failures for r in build.quality_report_of_build(
         spark, folder, tempfile.mkdtemp(prefix="wh-")).collect()}
     assert report[("grain", "stg_dynamic_events")] == 1 and report[("unique", "off_ball_runs")] == 1
+
+
+def test_update_run_reports_files_to_land_then_builds(spark):
+    from touchline import jobs
+
+    from conftest import data_dir
+
+    root = data_dir("sf0.01")
+    rows = build.update_run(spark, root, tempfile.mkdtemp(prefix="wh-")).orderBy("step").collect()
+    assert rows[0].model == "pending_files" and rows[0].rows == jobs.pending_files(spark, root).count()
+    assert [r.model for r in rows[1:]] == [name for name, _, _ in build.BUILD_GRAPH]
