@@ -13,6 +13,7 @@ from conftest import data_dir, duckdb_result, normalise, rows_of, sort_key
 ORDERED = {
     "match_lineup", "match_rate_leaders", "fixture_report", "season_report", "team_rate_ranking",
     "run_type_distribution", "most_active_runners", "match_phase_profile", "event_layer_reconciliation",
+    "table_inventory",
 }
 
 

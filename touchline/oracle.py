@@ -146,6 +146,27 @@ ORACLE_SQL: dict[str, str] = {
           ON c.team_id IS NOT DISTINCT FROM m.team_id AND c.season_name IS NOT DISTINCT FROM m.season_name""",
         "on_ball_engagements", "team_possession_clock", "stg_matches",
     ),
+    "table_inventory": with_models(
+        " UNION ALL ".join(
+            f"SELECT '{layer}' AS layer, '{model}' AS model, (SELECT count(*) FROM {source}) AS rows"
+            for layer, model, source in [
+                ("staging", "stg_matches", "stg_matches"), ("staging", "stg_match_players", "stg_match_players"),
+                ("staging", "stg_dynamic_events", "match_events"), ("staging", "stg_phases_of_play", "phase_events"),
+                ("intermediate", "player_matches", "player_matches"), ("intermediate", "off_ball_runs", "off_ball_runs"),
+                ("intermediate", "passing_options", "passing_options"),
+                ("intermediate", "on_ball_engagements", "on_ball_engagements"),
+                ("intermediate", "player_possessions", "player_possessions"),
+                ("intermediate", "phases_of_play", "phases_of_play"),
+                ("marts", "player_match_metrics", "player_match_metrics"),
+                ("marts", "team_match_summary", "team_match_summary"),
+                ("marts", "team_season_summary", "team_season_summary"),
+                ("marts", "team_phase_summary", "team_phase_summary"),
+            ]
+        ) + " ORDER BY layer, model",
+        "stg_matches", "stg_match_players", "player_matches", "off_ball_runs", "passing_options",
+        "on_ball_engagements", "player_possessions", "phases_of_play", "player_match_metrics",
+        "team_match_summary", "team_season_summary", "team_phase_summary",
+    ),
     "most_active_runners": with_models(
         f"""SELECT player_name, team_name, matches, minutes_tip, off_ball_runs,
         CAST(off_ball_runs AS DOUBLE) / minutes_tip * 30 AS runs_per_30_tip FROM (
