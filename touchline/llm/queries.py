@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.llm.exact_duplicates import exact_duplicates
+from touchline.llm.near_duplicates import near_duplicates
 from touchline.llm.packing import pack
 from touchline.llm.storage import read_table
 from touchline.llm.text_codec import encode_and_decode
@@ -23,3 +25,13 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
     return encode_and_decode(read_table(spark, root, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which document of each group of equal texts stays."""
+    return exact_duplicates(read_table(spark, root, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by 85 % or more common three-word shingles."""
+    return near_duplicates(read_table(spark, root, "documents"), words=3, percent=85)
