@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.llm.exact_duplicates import exact_duplicates
+from touchline.llm.impact_search import nearest_vectors
 from touchline.llm.near_duplicates import near_duplicates
 from touchline.llm.packing import pack
+from touchline.llm.secret_scan import find_secrets, span_text
 from touchline.llm.storage import read_table
 from touchline.llm.text_codec import encode_and_decode
 from touchline.llm.token_counts import count_tokens
@@ -35,3 +38,15 @@ def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by 85 % or more common three-word shingles."""
     return near_duplicates(read_table(spark, root, "documents"), words=3, percent=85)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    return nearest_vectors(read_table(spark, root, "embeddings"), every=50, k=5)
+
+
+def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where secrets stand in each document."""
+    found = find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
+    counts = (F.expr(f"CAST(size(filter(base, s -> s.kind = '{k}')) AS BIGINT)").alias(f"n_{k}") for k in ("assign", "access", "hex"))
+    return found.select("doc_id", *counts, F.sha2(span_text("base"), 256).alias("base_sha256"), span_text("secrets").alias("spans"))
