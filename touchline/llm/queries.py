@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from touchline.llm.exact_duplicates import exact_duplicates
 from touchline.llm.impact_search import nearest_vectors
+from touchline.llm.language_id import identify, train
 from touchline.llm.near_duplicates import near_duplicates
 from touchline.llm.packing import pack
+from touchline.llm.personal_data import find_personal_data
+from touchline.llm.personal_data import span_text as personal_text
 from touchline.llm.secret_scan import find_secrets, span_text
 from touchline.llm.storage import read_table
 from touchline.llm.text_codec import encode_and_decode
@@ -50,3 +53,21 @@ def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
     found = find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
     counts = (F.expr(f"CAST(size(filter(base, s -> s.kind = '{k}')) AS BIGINT)").alias(f"n_{k}") for k in ("assign", "access", "hex"))
     return found.select("doc_id", *counts, F.sha2(span_text("base"), 256).alias("base_sha256"), span_text("secrets").alias("spans"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learnt from three quarters of the labelled ones."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = train(docs.where(~held_out).select("text", "lang"))
+    return identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
+        "doc_id", "held_out", "lang_pred", "score", "accepted"
+    )
+
+
+def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where personal data stands in each document."""
+    found = find_personal_data(read_table(spark, root, "documents"))
+    counts = (F.expr(f"CAST(size(filter(known, s -> s.kind = '{k}')) AS BIGINT)").alias(f"n_{k}") for k in ("email", "ip", "card", "phone"))
+    found = found.withColumn("spans", F.concat("known", "added"))
+    return found.select("doc_id", *counts, F.sha2(personal_text("known"), 256).alias("base_sha256"), personal_text("spans").alias("spans"))
