@@ -36,3 +36,8 @@ class KeyFilter:
     def __contains__(self, key: int) -> bool:
         slot = key & (len(self.bits) * 64 - 1)
         return bool(int(self.bits[slot >> 6]) >> (slot & 63) & 1)
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        """The same for an array of signed keys."""
+        slots = keys & (len(self.bits) * 64 - 1)
+        return (self.bits[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1)).astype(bool)

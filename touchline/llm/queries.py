@@ -12,6 +12,7 @@ from touchline.llm.near_duplicates import near_duplicates
 from touchline.llm.packing import pack
 from touchline.llm.personal_data import find_personal_data
 from touchline.llm.personal_data import span_text as personal_text
+from touchline.llm.repeated_passages import repeated_passages
 from touchline.llm.secret_scan import find_secrets, span_text
 from touchline.llm.storage import read_table
 from touchline.llm.text_codec import encode_and_decode
@@ -71,3 +72,8 @@ def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
     counts = (F.expr(f"CAST(size(filter(known, s -> s.kind = '{k}')) AS BIGINT)").alias(f"n_{k}") for k in ("email", "ip", "card", "phone"))
     found = found.withColumn("spans", F.concat("known", "added"))
     return found.select("doc_id", *counts, F.sha2(personal_text("known"), 256).alias("base_sha256"), personal_text("spans").alias("spans"))
+
+
+def passages_repeated_across_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that stand in several documents, and which copy stays."""
+    return repeated_passages(read_table(spark, root, "documents"))

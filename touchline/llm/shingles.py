@@ -66,28 +66,33 @@ def text_blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word, and the number of the first word of each text."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of every word, the number of the first word of each text, and the byte where each word starts."""
     inside = ~_SPACE[data]
     fresh = np.ones(len(data) + 1, bool)
     fresh[1:-1] = ~inside[:-1]
     fresh[offsets] = True
     starts = np.flatnonzero(inside & fresh[:-1])
     if not len(starts):
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64), starts
     up, down = _POWERS.upto(len(data))
     sums = np.add.reduceat(_LETTER[data] * up[: len(data)], starts)
-    return mix(sums * down[starts]), np.searchsorted(starts, offsets)
+    return mix(sums * down[starts]), np.searchsorted(starts, offsets), starts
+
+
+def runs_of_words(words: np.ndarray, k: int) -> np.ndarray:
+    """A hash of every run of ``k`` words."""
+    mixed = np.zeros(max(len(words) - k + 1, 0), np.uint64)
+    for i in range(k):
+        mixed += words[i : i + len(mixed)] * _PLACE[i]
+    return mix(mixed)
 
 
 def shingle_sets(column: pa.Array, k: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text of a column."""
     for _, data, offsets in text_blocks(column):
-        words, bounds = word_hashes(data, offsets)
-        mixed = np.zeros(max(len(words) - k + 1, 0), np.uint64)
-        for i in range(k):
-            mixed += words[i : i + len(mixed)] * _PLACE[i]
-        mixed = mix(mixed)
+        words, bounds, _ = word_hashes(data, offsets)
+        mixed = runs_of_words(words, k)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if b - a >= k:
                 yield np.unique(mixed[a : b - k + 1])
