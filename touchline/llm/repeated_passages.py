@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.key_filter import KeyFilter
 from touchline.llm.linking import pack_set, similar_groups
-from touchline.llm.shingles import mix, runs_of_words, set_key, text_blocks, word_hashes
+from touchline.llm.shingles import mix, runs_of_words, text_blocks, word_hashes
 from touchline.llm.storage import stored
 
 WORDS = 5
@@ -87,19 +87,20 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 _FOUND = {
-    "text": pa.int64(), "paragraph": pa.int64(), "start": pa.int64(), "end": pa.int64(), "n_words": pa.int64(),
-    "n": pa.int64(), "h1": pa.int64(), "h2": pa.int64(), "keys": pa.list_(pa.int64()), "packed": pa.binary(),
+    "doc_id": "long", "text_number": "long", "paragraph": "long", "start": "long", "end": "long", "n_words": "long",
+    "n": "long", "h1": "long", "h2": "long", "keys": "array<long>", "packed": "binary",
 }
-_FOUND_SQL = (
-    "doc_id long, text_number long, paragraph long, start long, end long, n_words long, n long, h1 long, h2 long, keys array<long>, packed binary"
-)
 
 
 def _candidates(bitmap):
-    """Paragraphs that may share a key with another, with their places and sets."""
+    """Paragraphs that may share a key with another, with their places.
+
+    Equal paragraphs have equal ``n``, ``h1`` and ``h2``. The first of them in
+    a task also brings its keys and its set.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, number = KeyFilter(bitmap.value), 0
+        bits, number, seen = KeyFilter(bitmap.value), 0, set()
         for batch in batches:
             for first, data, offsets, at, texts, starts, ends, hashes, inside in _paragraphs(batch.column(1)):
                 registers = _registers(hashes, inside, starts)
@@ -107,20 +108,20 @@ def _candidates(bitmap):
                 chosen = np.flatnonzero(bits.has(keys).any(axis=1))
                 points = np.append(0, np.cumsum((data & 0xC0) != 0x80))
                 base = points[offsets[texts]]
-                stops = np.append(at, len(data))[ends]
-                stops = np.minimum(stops, offsets[texts + 1])
-                rows = []
-                for i in chosen.tolist():
-                    own = np.unique(hashes[starts[i] : ends[i]][inside[starts[i] : ends[i]]])
-                    packed = pack_set(registers[i] & np.uint64(0xFFFF), own)
-                    place = int(points[at[starts[i]]] - base[i]), int(points[stops[i]] - base[i])
-                    rows.append((first + int(texts[i]), i, *place, int(ends[i] - starts[i]), len(own), *set_key(own), keys[i], packed))
-                if rows:
-                    columns = list(zip(*rows))
-                    ids = batch.column(0).take(pa.array(columns[0], pa.int64()))
-                    numbers = pa.array([number + c for c in columns[0]], pa.int64())
-                    arrays = [pa.array(c, t) for c, t in zip(columns[1:], list(_FOUND.values())[1:])]
-                    yield pa.RecordBatch.from_arrays([ids, numbers, *arrays], ["doc_id", "text_number", *list(_FOUND)[1:]])
+                stops = np.minimum(np.append(at, len(data))[ends], offsets[texts + 1])
+                sums = [np.add.reduceat(np.where(inside, x, 0).astype(np.uint64), starts).astype(np.int64) for x in (inside, hashes, mix(hashes + np.uint64(1)))]
+                same = [x[chosen] for x in sums]
+                new_keys, packed = [None] * len(chosen), [None] * len(chosen)
+                for place, (i, key) in enumerate(zip(chosen.tolist(), zip(*(x.tolist() for x in same)))):
+                    if key not in seen:
+                        seen.add(key)
+                        own = slice(starts[i], ends[i])
+                        new_keys[place] = keys[i]
+                        packed[place] = pack_set(registers[i] & np.uint64(0xFFFF), np.unique(hashes[own][inside[own]]))
+                text = first + texts[chosen]
+                places = (points[at[starts]] - base)[chosen], (points[stops] - base)[chosen], (ends - starts)[chosen]
+                arrays = [batch.column(0).take(pa.array(text)), *(pa.array(x) for x in (number + text, chosen, *places, *same))]
+                yield pa.RecordBatch.from_arrays([*arrays, pa.array(new_keys, pa.list_(pa.int64())), pa.array(packed, pa.binary())], list(_FOUND))
             number += batch.num_rows
 
     return run
@@ -151,7 +152,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     shared = texts.mapInArrow(_keys, "key long").groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     bitmap = docs.sparkSession.sparkContext.broadcast(KeyFilter.of(shared, "key", SLOTS))
-    found = texts.mapInArrow(_candidates(bitmap), _FOUND_SQL)
+    found = texts.mapInArrow(_candidates(bitmap), ", ".join(f"{name} {kind}" for name, kind in _FOUND.items()))
     found = stored(found.withColumns({"row": F.monotonically_increasing_id(), "task": F.spark_partition_id()}), "paragraphs")
 
     same = ["n", "h1", "h2"]
