@@ -128,7 +128,8 @@ def exact_duplicates(docs: DataFrame, bases: Iterable[tuple[int, int]] = BASES)
     for pair in bases:
         prints = _fingerprints(texts, pair)
         order = F.struct(-F.col("points"), F.col("doc_id").isNull(), "doc_id", "row")
-        groups = prints.groupBy("print", "size").agg(F.count("*").alias("copies"), F.min(order).alias("best"))
+        # Written, so that the join below deals both sides anew and may split a hot group.
+        groups = stored(prints.groupBy("print", "size").agg(F.count("*").alias("copies"), F.min(order).alias("best")), "groups")
         if not _collide(texts, groups, pair):
             return prints.join(groups, ["print", "size"]).select(
                 "doc_id",
