@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from touchline.llm.storage import stored
 
 # Members of a block, and visitors that meet it in one task.
-BLOCK = 2048
+BLOCK = 512
 
 Estimate = Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 
