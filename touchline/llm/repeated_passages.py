@@ -156,25 +156,27 @@ def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20)
     found = stored(found.withColumns({"row": F.monotonically_increasing_id(), "task": F.spark_partition_id()}), "paragraphs")
 
     same = ["n", "h1", "h2"]
-    classes = stored(found.groupBy(*same).agg(F.min("row").alias("node")), "classes")
+    # What a group needs to know of its members is gathered here, before any join.
+    first = F.min(F.struct("doc_id", "start", "row"))
+    classes = found.groupBy(*same).agg(F.min("row").alias("node"), first.alias("first"), F.max("doc_id").alias("last"))
+    classes = stored(classes, "classes")
     chosen = found.join(classes.select("node"), F.col("row") == F.col("node"))
 
     def load(wanted: DataFrame) -> DataFrame:
         return chosen.select("node", "packed").join(wanted, "node")
 
     roots = similar_groups(chosen.select("node", "keys"), load, BANDS * ROWS, percent, _share_a_band)
-    grouped = classes.join(roots, "node", "left").select(*same, F.coalesce("root", "node").alias("group_id"))
-    places = stored(found.drop("keys", "packed").join(grouped, same), "grouped")
-    first = F.min(F.struct("doc_id", "start", "row"))
-    groups = places.groupBy("group_id").agg(first.alias("first"), F.max("doc_id").alias("last"))
-    groups = stored(groups.where(~F.col("first.doc_id").eqNullSafe(F.col("last"))), "groups")
+    grouped = classes.join(roots, "node", "left").withColumn("group_id", F.coalesce("root", "node"))
+    groups = grouped.groupBy("group_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    groups = groups.where(~F.col("first.doc_id").eqNullSafe(F.col("last"))).select("group_id", F.col("first.row").alias("first_row"))
+    repeated = stored(grouped.select(*same, "group_id").join(groups, "group_id"), "repeated")
 
     text = Window.partitionBy("task", "text_number")
     passage = Window.partitionBy("task", "text_number", "passage")
     return (
-        places.join(groups, "group_id")
+        found.drop("keys", "packed").join(repeated, same)
         .withColumn("passage", F.col("paragraph") - F.row_number().over(text.orderBy("paragraph")))
         .withColumn("passage_words", F.sum("n_words").over(passage))
         .where(F.col("passage_words") >= least_words)
-        .select("doc_id", "start", "end", "n_words", "passage_words", "group_id", (F.col("row") == F.col("first.row")).alias("kept"))
+        .select("doc_id", "start", "end", "n_words", "passage_words", "group_id", (F.col("row") == F.col("first_row")).alias("kept"))
     )
