@@ -6,6 +6,7 @@ import math
 import random
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from touchline.functions import exact_mean, exact_sum, fixture_label, per_30, round_half_away, surrogate_key
@@ -105,3 +106,33 @@ def test_shaping_operators(spark):
     assert joined == {1: 4, 2: 0, 3: 0}
     stacked = stack_labelled({"a": spine, "b": spine}, "layer")
     assert stacked.columns == ["layer", "k"] and stacked.count() == 6
+
+
+def test_exact_aggregates_over_the_whole_range(spark):
+    """Sums and means equal those of fractions from 1e-12 to 1e24, in any partitioning."""
+    rng = random.Random(8)
+    groups = {
+        0: [2.0**60, 2.0], 1: [3e17, 2.0], 2: [5e16, 2.0], 3: [1e-12, 3e-12], 4: [1e24, -1e24, 1e-12], 5: [-0.5, 0.25], 6: [None, 1.5],
+        7: [1e24] * 3 + [1.0], 8: [0.1] * 10, 9: [-(2.0**62), -1.0, 3e-7],
+    }
+    groups |= {10 + i: [rng.choice([-1, 1]) * rng.random() * 10.0 ** rng.randint(-8, 23 if i % 2 else 3) for _ in range(30)] for i in range(40)}
+    rows = [(g, x) for g, xs in groups.items() for x in xs]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "g int, x double")
+    for partitions in (1, 5):
+        for r in df.repartition(partitions).groupBy("g").agg(exact_sum("x").alias("s"), exact_mean("x").alias("m")).collect():
+            values = [Fraction(x) for x in groups[r.g] if x is not None]
+            assert r.s == float(sum(values)), (r.g, r.s)
+            assert r.m == pytest.approx(float(sum(values) / len(values)), rel=2e-16, abs=1e-28), (r.g, r.m)
+
+
+def test_exact_aggregates_carry_what_is_not_a_number(spark):
+    rows = [(0, math.nan), (0, 2.0), (1, math.inf), (1, 2.0), (2, None), (3, math.inf), (3, -math.inf)]
+    df = spark.createDataFrame(rows, "g int, x double").groupBy("g").agg(exact_sum("x").alias("s"), exact_mean("x").alias("m"))
+    got = {r.g: (r.s, r.m) for r in df.collect()}
+    assert all(map(math.isnan, got[0] + got[3])) and got[1] == (math.inf, math.inf) and got[2] == (None, None)
+
+
+def test_exact_sums_beyond_the_range_are_errors(spark):
+    with pytest.raises(Exception, match="OVERFLOW"):
+        spark.createDataFrame([(1e40,), (1.0,)], "x double").agg(exact_sum("x")).collect()
