@@ -11,6 +11,7 @@ import pytest
 from touchline.sources.csv_by_name import read_csv_by_name
 from touchline.sources.documents import read_json_documents
 from touchline.sources.layers import publish
+from touchline.sources.raw import read_table
 
 COLUMNS = [("match_id", "bigint"), ("event_id", "string"), ("duration", "double"), ("dangerous", "boolean")]
 
@@ -76,3 +77,32 @@ def test_partitioned_staging_round_trip_keeps_values(spark):
     stored = publish(spark, df, "staging", "stg_dynamic_events", PARTITIONING["stg_dynamic_events"], root=root)
     assert stored.columns == ["id", "event_type"]
     assert sorted(stored.collect(), key=lambda r: r.id) == sorted(df.collect(), key=lambda r: r.id)
+
+
+def test_csv_keeps_line_breaks_and_unlisted_columns(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(f"{folder}/a.csv", "w") as f:
+        f.write('match_id,note,zone\n1,"two\nlines, ""quoted""",left\n')
+    with open(f"{folder}/b.csv", "w") as f:
+        f.write("note,match_id,angle\nplain,2,45\n")
+    df = read_csv_by_name(spark, f"{folder}/*.csv", [("match_id", "bigint"), ("note", "string")], keep_others=True)
+    assert df.columns == ["source_file", "match_id", "note", "angle", "zone"]
+    got = sorted(tuple(r)[1:] for r in df.collect())
+    assert got == [(1, 'two\nlines, "quoted"', None, "left"), (2, "plain", "45", None)]
+
+
+def test_a_table_read_before_a_rebuild_still_reads(spark):
+    root = tempfile.mkdtemp(prefix="layers-")
+    rows = spark.createDataFrame([("", 1), (None, 2), ("x", 3)], "kind string, n int")
+    before = publish(spark, rows, "staging", "t", ["kind"], root=root)
+    after = publish(spark, rows.where("n = 3"), "staging", "t", ["kind"], root=root)
+    assert sorted((r.n, r.kind) for r in before.collect()) == [(1, ""), (2, None), (3, "x")]
+    assert after.count() == 1 and after.columns == ["kind", "n"]
+
+
+def test_files_that_differ_in_columns_keep_all_of_them(spark):
+    root = tempfile.mkdtemp(prefix="raw-")
+    spark.createDataFrame([(1,)], "match_id long").write.parquet(f"{root}/match_events.parquet")
+    spark.createDataFrame([(2, 0.5)], "match_id long, xshot double").write.mode("append").parquet(f"{root}/match_events.parquet")
+    got = {r.match_id: r.xshot for r in read_table(spark, root, "match_events").collect()}
+    assert got == {1: None, 2: 0.5}

@@ -7,8 +7,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from touchline import jobs
 from touchline.plans import intermediate, marts, staging
-from touchline.sources.layers import read_layer
+from touchline.sources.layers import latest_version, read_layer
 from touchline.sources.raw import read_table
 from touchline.streaming import event_file_stream, run_event_type_counts, run_player_match_metrics, run_staged_events
 
@@ -50,7 +51,7 @@ def test_staging_and_counts_survive_a_restart(spark):
     assert staged.count() == expected.count()
     assert staged.exceptAll(expected).count() == 0 and expected.exceptAll(staged).count() == 0
 
-    counts = {(r.match_id, r.event_type): r.events for r in spark.read.parquet(f"{out}/counts").collect()}
+    counts = {(r.match_id, r.event_type): r.events for r in spark.read.parquet(latest_version(spark, f"{out}/counts")).collect()}
     truth = {(r.match_id, r.event_type): r["count"] for r in events.groupBy("match_id", "event_type").count().collect()}
     assert counts == truth
 
@@ -80,3 +81,20 @@ def test_streamed_player_mart_equals_the_batch_mart(spark):
     streamed = read_layer(spark, f"{out}/warehouse", "marts", "player_match_metrics", batch.schema)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_streams_read_tables_stored_as_folders_and_late_documents(spark):
+    """A table of several part files; three documents land after all events did."""
+    source = data_dir("sf0.01")
+    root = tempfile.mkdtemp(prefix="raw-")
+    read_table(spark, source, "match_events").repartition(3).write.parquet(f"{root}/match_events.parquet")
+    docs = read_table(spark, source, "match_documents")
+    ids = sorted(r.id for r in docs.select("id").distinct().collect())
+    docs.where(F.col("id").isin(ids[3:])).write.parquet(f"{root}/match_documents.parquet")
+    early = jobs.stream_player_match_metrics(spark, root).count()
+    docs.where(F.col("id").isin(ids[:3])).write.mode("append").parquet(f"{root}/match_documents.parquet")
+    streamed, batch = jobs.stream_player_match_metrics(spark, root), jobs.player_match_metrics(spark, root)
+    assert early < streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
+    assert jobs.stream_staged_events(spark, root).count() == read_table(spark, source, "match_events").count()
+    assert jobs.stream_event_type_counts(spark, root).agg(F.sum("events")).first()[0] == read_table(spark, source, "match_events").count()

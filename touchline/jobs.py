@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.plans import analytics, landing, mapping, quality, reports
 from touchline.plans.models import MODEL_LAYERS, PARTITIONING, Models
 from touchline.schemas import ENGAGEMENT_TYPES, EVENT_TYPES, PHASE_TYPES, POSITION_GROUPS, RUN_TYPES
-from touchline.sources.layers import publish, read_layer, warehouse_root
+from touchline.sources.layers import latest_version, publish, read_layer, warehouse_of, warehouse_root
 from touchline.sources.raw import read_table
 
 
 def _publish(spark: SparkSession, models: Models, name: str) -> DataFrame:
     df = getattr(models, name)
-    return publish(spark, df, MODEL_LAYERS[name], name, PARTITIONING.get(name, ()))
+    return publish(spark, df, MODEL_LAYERS[name], name, PARTITIONING.get(name, ()), warehouse_of(spark, models.root))
 
 
 # --- staging -----------------------------------------------------------------
@@ -379,14 +379,14 @@ def full_refresh_build(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild every layer in dependency order, checking rules after each model."""
     from touchline.plans import build
 
-    return build.full_refresh_build(spark, root, warehouse_root(spark))
+    return build.full_refresh_build(spark, root, warehouse_of(spark, root))
 
 
 def update_run(spark: SparkSession, root: str) -> DataFrame:
     """List the files still to land, then rebuild every layer in full."""
     from touchline.plans import build
 
-    return build.update_run(spark, root, warehouse_root(spark))
+    return build.update_run(spark, root, warehouse_of(spark, root))
 
 
 # --- streams -----------------------------------------------------------------
@@ -404,7 +404,7 @@ def stream_staged_events(spark: SparkSession, root: str) -> DataFrame:
     from touchline.streaming import event_file_stream, run_staged_events
 
     home = _stream_home(spark, "staged_events", root)
-    events = event_file_stream(spark, root, "match_events.parquet")
+    events = event_file_stream(spark, f"{root.rstrip('/')}/match_events.parquet")
     run_staged_events(events, f"{home}/table", f"{home}/checkpoint").awaitTermination()
     staged = Models(spark, root).stg_dynamic_events.schema
     return spark.read.schema(staged).parquet(f"{home}/table").select(*[f"`{c}`" for c in staged.fieldNames()])
@@ -415,14 +415,14 @@ def stream_event_type_counts(spark: SparkSession, root: str) -> DataFrame:
     from touchline.streaming import event_file_stream, run_event_type_counts
 
     home = _stream_home(spark, "event_type_counts", root)
-    events = event_file_stream(spark, root, "match_events.parquet")
+    events = event_file_stream(spark, f"{root.rstrip('/')}/match_events.parquet")
     run_event_type_counts(events, f"{home}/table", f"{home}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{home}/table")
+    return spark.read.parquet(latest_version(spark, f"{home}/table"))
 
 
 def stream_player_match_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The player-match mart kept current from the streamed event files of ``root``."""
-    from touchline.streaming import event_file_stream, run_player_match_metrics
+    from touchline.streaming import event_file_stream, refresh_player_match_metrics, run_player_match_metrics
 
     home = _stream_home(spark, "player_match_metrics", root)
 
@@ -430,8 +430,10 @@ def stream_player_match_metrics(spark: SparkSession, root: str) -> DataFrame:
         m = Models(spark, root)
         return m.player_matches, m.stg_matches
 
-    events = event_file_stream(spark, root, "match_events.parquet")
+    events = event_file_stream(spark, f"{root.rstrip('/')}/match_events.parquet")
     run_player_match_metrics(events, spine, f"{home}/warehouse", f"{home}/checkpoint").awaitTermination()
+    # Documents may have landed without any new events.
+    refresh_player_match_metrics(spark, spine, f"{home}/warehouse")
     schema = Models(spark, root).player_match_metrics.schema
     return read_layer(spark, f"{home}/warehouse", "marts", "player_match_metrics", schema)
 

@@ -1,12 +1,19 @@
 """Stored model tables: one Parquet folder per model under its layer.
 
-Every model is a full refresh: writing replaces the folder whole. Jobs
-publish a model by writing it and reading it back, which also cuts the
-lineage so that later steps plan against the stored table.
+Every model is a full refresh: writing adds a new version beside the old one,
+and a version counts once its write has succeeded. So readers see whole
+tables, a table read before a rebuild still reads after it, and a failed write
+leaves the last version in place. Jobs publish a model by writing it and
+reading it back, which also cuts the lineage so that later steps plan against
+the stored table.
 """
 
 from __future__ import annotations
 
+import hashlib
+import time
+import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,25 +35,67 @@ def layer_path(root: str, layer: str, name: str) -> str:
     return f"{root}/{layer}/{name}"
 
 
+def warehouse_of(spark: SparkSession, raw_root: str) -> str:
+    """The warehouse folder for the models of one folder of raw tables."""
+    return f"{warehouse_root(spark)}/{hashlib.sha1(raw_root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+# Versions that this process wrote, by table; it removes its own older ones.
+_WRITTEN: dict[str, list[str]] = defaultdict(list)
+_KEPT = 2
+
+
+def _folder(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as the newest version of the table at ``path``; returns the version's folder.
+
+    Folders are named by a copy of the partition columns, as a folder name
+    cannot tell an empty text from a null. The columns themselves stay in the
+    files.
+    """
+    version = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    folders = {f"_by_{c}": df[c] for c in partition_by}
+    writer = df.withColumns(folders).write.option("compression", "zstd") if folders else df.write.option("compression", "zstd")
+    if folders:
+        writer = writer.partitionBy(*folders)
+    writer.parquet(version)
+    written = _WRITTEN[path]
+    written.append(version)
+    while len(written) > _KEPT:
+        old, files = _folder(df.sparkSession, written.pop(0))
+        files.delete(old, True)
+    return version
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The newest complete version of the table at ``path``."""
+    folder, files = _folder(spark, path)
+    versions = sorted((str(f.getPath()) for f in files.listStatus(folder) if f.isDirectory()), reverse=True)
+    for version in versions:
+        if files.exists(_folder(spark, f"{version}/_SUCCESS")[0]):
+            return version
+    raise FileNotFoundError(f"no complete version under {path}")
+
+
+def _read(spark: SparkSession, version: str, schema) -> DataFrame:
+    if schema is None:
+        df = spark.read.parquet(version)
+        return df.select(*[f"`{c}`" for c in df.columns if not c.startswith("_by_")])
+    return spark.read.schema(schema).parquet(version).select(*[f"`{c}`" for c in schema.fieldNames()])
+
+
 def write_layer(df: DataFrame, root: str, layer: str, name: str, partition_by: Sequence[str] = ()) -> str:
-    """Replace a model's table whole; optionally partition the files by columns."""
-    path = layer_path(root, layer, name)
-    writer = df.write.mode("overwrite").option("compression", "zstd")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    """Replace a model's table whole; optionally split the files by columns."""
+    return write_version(df, layer_path(root, layer, name), partition_by)
 
 
 def read_layer(spark: SparkSession, root: str, layer: str, name: str, schema=None) -> DataFrame:
     """Scan a stored model; with a schema, columns come back in its order."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(layer_path(root, layer, name))
-    if schema is not None:
-        df = df.select(*[f"`{c}`" for c in schema.fieldNames()])
-    return df
+    return _read(spark, latest_version(spark, layer_path(root, layer, name)), schema)
 
 
 def publish(
@@ -57,8 +106,7 @@ def publish(
     partition_by: Sequence[str] = (),
     root: str | None = None,
 ) -> DataFrame:
-    """Write a model to its layer and return the stored table."""
+    """Write a model to its layer and return the version just written."""
     root = root or warehouse_root(spark)
     schema = df.schema
-    write_layer(df, root, layer, name, partition_by)
-    return read_layer(spark, root, layer, name, schema)
+    return _read(spark, write_layer(df, root, layer, name, partition_by), schema)

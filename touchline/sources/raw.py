@@ -10,6 +10,13 @@ RAW_TABLES = (
 )
 
 
+# Tables whose files come from different seasons and so differ in columns.
+DRIFTING = ("match_events", "phase_events")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan ``<root>/<name>.parquet``; projections and filters reach the scan."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Scan ``<root>/<name>.parquet``; projections and filters reach the scan.
+
+    Where files differ in columns, the table has those of all files, aligned by name.
+    """
+    return spark.read.option("mergeSchema", name in DRIFTING).parquet(f"{root.rstrip('/')}/{name}.parquet")

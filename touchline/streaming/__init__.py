@@ -2,9 +2,13 @@
 
 from touchline.streaming.events import (
     event_file_stream,
+    refresh_player_match_metrics,
     run_event_type_counts,
     run_player_match_metrics,
     run_staged_events,
 )
 
-__all__ = ["event_file_stream", "run_event_type_counts", "run_player_match_metrics", "run_staged_events"]
+__all__ = [
+    "event_file_stream", "refresh_player_match_metrics", "run_event_type_counts", "run_player_match_metrics",
+    "run_staged_events",
+]

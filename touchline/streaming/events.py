@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.plans import intermediate, marts, staging
 from touchline.schemas import EVENT_COLUMNS, struct_of
-from touchline.sources.layers import write_layer
+from touchline.sources.layers import read_layer, write_layer, write_version
 
 RAW_EVENT_SCHEMA = struct_of([("source_file", "string"), *EVENT_COLUMNS])
 
@@ -24,7 +24,7 @@ RAW_EVENT_SCHEMA = struct_of([("source_file", "string"), *EVENT_COLUMNS])
 def event_file_stream(
     spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stacked event rows of Parquet files landing in ``folder`` whose names match ``pattern``."""
+    """Stacked event rows of a Parquet file, or of the files landing in ``folder`` whose names match ``pattern``."""
     reader = spark.readStream.schema(RAW_EVENT_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -50,10 +50,11 @@ def run_staged_events(
     """
     staged = staging.stg_dynamic_events(events, F.current_timestamp().cast("timestamp_ntz"))
     writer = (
-        staged.writeStream.format("parquet")
+        staged.withColumn("_by_event_type", F.col("event_type"))
+        .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", target)
-        .partitionBy("event_type")
+        .partitionBy("_by_event_type")
         .outputMode("append")
     )
     return _start(writer, available_now, processing_time)
@@ -61,7 +62,7 @@ def run_staged_events(
 
 def _replace_table(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        write_version(batch, target)
 
     return write
 
@@ -69,11 +70,12 @@ def _replace_table(target: str):
 def run_event_type_counts(
     events: DataFrame, target: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Running event counts per match and kind, rewritten whole after every batch.
+    """Running event counts per match and kind, written whole after every batch.
 
     The counts live in the checkpointed state store, so a restart resumes
-    them instead of counting again; each batch replaces the output table
-    with the complete counts, which makes a replayed batch harmless.
+    them instead of counting again; each batch adds a new version of the
+    table at ``target`` with the complete counts, which makes a replayed
+    batch harmless.
     """
     counts = events.groupBy("match_id", "event_type").agg(F.count(F.lit(1)).alias("events"))
     writer = (
@@ -84,6 +86,14 @@ def run_event_type_counts(
     return _start(writer, available_now, processing_time)
 
 
+def refresh_player_match_metrics(spark: SparkSession, spine_source, warehouse: str) -> None:
+    """Rebuild the player mart from the stored measures and the documents that are there now."""
+    measures = read_layer(spark, warehouse, "intermediate", "player_event_measures")
+    player_matches, stg_matches = spine_source()
+    mart = marts.player_match_metrics_from_measures(player_matches, stg_matches, measures)
+    write_layer(mart, warehouse, "marts", "player_match_metrics")
+
+
 def run_player_match_metrics(
     events: DataFrame,
     spine_source,
@@ -106,9 +116,8 @@ def run_player_match_metrics(
     ))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        player_matches, stg_matches = spine_source()
-        mart = marts.player_match_metrics_from_measures(player_matches, stg_matches, batch)
-        write_layer(mart, warehouse, "marts", "player_match_metrics")
+        write_layer(batch, warehouse, "intermediate", "player_event_measures")
+        refresh_player_match_metrics(batch.sparkSession, spine_source, warehouse)
 
     writer = (
         measures.writeStream.outputMode("complete")
