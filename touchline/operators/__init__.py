@@ -1,4 +1,4 @@
-"""Reusable DataFrame operators: data rules, ordering and selection helpers."""
+"""Reusable DataFrame operators: data rules and shaping."""
 
 from touchline.operators.checks import (
     check_accepted_values,
@@ -11,7 +11,6 @@ from touchline.operators.checks import (
     count_rows,
     key_profile,
 )
-from touchline.operators.selection import pick_one, share_of_total, top_k
 from touchline.operators.shaping import (
     conditional_counts,
     flatten,
@@ -25,6 +24,6 @@ from touchline.operators.shaping import (
 __all__ = [
     "check_accepted_values", "check_grain", "check_group_size", "check_not_null",
     "check_part_within_whole", "check_relationship", "check_unique", "count_rows",
-    "key_profile", "pick_one", "share_of_total", "top_k", "conditional_counts", "flatten",
+    "key_profile", "conditional_counts", "flatten",
     "join_onto_spine", "pct_where", "rounded_sums", "stack_labelled", "unnest",
 ]

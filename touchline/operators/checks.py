@@ -83,13 +83,15 @@ def count_rows(df: DataFrame) -> Column:
 def key_profile(df: DataFrame, single: str, pair: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Rows against distinct counts of candidate keys, in one row.
 
-    ``single`` counts distinct non-null values of one column; ``pair`` counts
-    distinct tuples, where a tuple holding a null still counts (a struct is
-    never null, unlike a multi-column distinct count).
+    ``single``, one of the pair's columns, counts distinct non-null values;
+    ``pair`` counts distinct tuples, where a tuple holding a null still counts.
+    Rows are grouped by the pair once and then counted upwards.
     """
     rows_name, single_name, pair_name = names
-    return df.agg(
-        F.count(F.lit(1)).alias(rows_name),
-        F.count_distinct(_c(single)).alias(single_name),
-        F.count_distinct(F.struct(*[_c(k) for k in pair])).alias(pair_name),
+    pairs = df.groupBy(*[_c(k).alias(k) for k in pair]).agg(F.count(F.lit(1)).alias("_rows"))
+    singles = pairs.groupBy(_c(single).alias("_single")).agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_pairs"))
+    return singles.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias(rows_name),
+        F.count("_single").alias(single_name),
+        F.coalesce(F.sum("_pairs"), F.lit(0)).alias(pair_name),
     )

@@ -121,15 +121,18 @@ def runs_received_check(metrics: DataFrame) -> DataFrame:
     )
 
 
+def _rows_by_match(model: DataFrame) -> DataFrame:
+    """Row counts per match, so that a match with many rows meets a join as one."""
+    return model.groupBy("match_id").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def match_link_check(models: Mapping[str, DataFrame], children: list[str] = MATCH_LINK_CHILDREN) -> DataFrame:
     """Per child model, non-null match ids without a staged match document, with row counts."""
     parent = models["stg_matches"]
     frames = []
     for child in children:
-        orphans = checks.check_relationship(models[child].select("match_id"), "match_id", parent, "match_id")
-        frames.append(orphans.groupBy("match_id").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(child).alias("model"), "match_id", "rows"
-        ))
+        orphans = checks.check_relationship(_rows_by_match(models[child]), "match_id", parent, "match_id")
+        frames.append(orphans.select(F.lit(child).alias("model"), "match_id", "rows"))
     return _union(frames)
 
 
@@ -153,8 +156,8 @@ def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(column).alias("column_name"), "failures",
         ))
     for child in MATCH_LINK_CHILDREN:
-        orphans = checks.check_relationship(models[child].select("match_id"), "match_id", models["stg_matches"], "match_id")
-        frames.append(orphans.agg(F.count(F.lit(1)).alias("failures")).select(
+        orphans = checks.check_relationship(_rows_by_match(models[child]), "match_id", models["stg_matches"], "match_id")
+        frames.append(orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures")).select(
             F.lit("relationships").alias("rule_type"), F.lit(child).alias("model"),
             F.lit("match_id").alias("column_name"), "failures",
         ))
