@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from touchline.plans import build
+from touchline.sources.layers import read_layer
 
 from fixtures import document, documents, event, events, phase, phases, player
 
@@ -43,8 +44,12 @@ def test_a_failing_rule_skips_the_dependants(spark):
     assert "grain" in status["stg_dynamic_events"].detail
     assert status["off_ball_runs"].status == "skipped" and status["player_match_metrics"].status == "skipped"
     assert status["player_matches"].status == "success" and status["team_phase_summary"].status == "success"
-    report = {(r.rule_type, r.model): r.failures for r in build.quality_report_of_build(
-        spark, folder, tempfile.mkdtemp(prefix="wh-")).collect()}
+
+    warehouse = tempfile.mkdtemp(prefix="wh-")
+    rows = build.quality_report_of_build(spark, folder, warehouse).collect()
+    outcome = {r.layer: r.status for r in read_layer(spark, warehouse, "checks", "build_status").collect()}
+    report = {(r.rule_type, r.model): r.failures for r in rows}
+    assert len(rows) == 62 and outcome == {"staging": "failed", "intermediate": "failed", "marts": "success"}
     assert report[("grain", "stg_dynamic_events")] == 1 and report[("unique", "off_ball_runs")] == 1
 
 

@@ -44,8 +44,8 @@ def built(spark):
     stg = staging.stg_matches(docs)
     pm = intermediate.player_matches(staging.stg_match_players(docs), intermediate.match_teams(stg))
     runs, opts, eng = intermediate.off_ball_runs(ev), intermediate.passing_options(ev), intermediate.on_ball_engagements(ev)
-    pmm = marts.player_match_metrics(pm, stg, runs, opts, eng)
-    tms = marts.team_match_summary(pm, stg, runs, opts, eng)
+    pmm = marts.player_match_metrics(pm, stg, ev)
+    tms = marts.team_match_summary(pm, stg, ev)
     return {"docs": docs, "events": ev, "stg": stg, "pm": pm, "runs": runs, "opts": opts, "eng": eng, "pmm": pmm, "tms": tms}
 
 

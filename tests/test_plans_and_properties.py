@@ -22,7 +22,7 @@ def test_marts_run_without_python_and_read_only_needed_columns(spark):
         plan = plan_text(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
     plan = plan_text(m.player_match_metrics)
-    assert "EqualTo(event_type,off_ball_run)" in plan
+    assert "In(event_type, [" in plan and plan.count("match_events.parquet") == 1
     assert "interplayer_distance_min" not in plan and "xpass_completion" not in plan
 
 
@@ -42,8 +42,7 @@ def test_marts_do_not_depend_on_partitioning(spark):
 
     def mart(events):
         ev = staging.stg_dynamic_events(events, F.lit(None).cast("timestamp_ntz"))
-        return marts.player_match_metrics(pm, stg, intermediate.off_ball_runs(ev), intermediate.passing_options(ev),
-                                          intermediate.on_ball_engagements(ev))
+        return marts.player_match_metrics(pm, stg, ev)
 
     one = mart(raw.coalesce(1).sortWithinPartitions(F.desc("event_id")))
     many = mart(raw.repartition(13, "team_id"))

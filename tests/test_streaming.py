@@ -76,8 +76,7 @@ def test_streamed_player_mart_equals_the_batch_mart(spark):
     run_once()
 
     ev = staging.stg_dynamic_events(events, F.lit(None).cast("timestamp_ntz"))
-    batch = marts.player_match_metrics(pm, stg, intermediate.off_ball_runs(ev), intermediate.passing_options(ev),
-                                       intermediate.on_ball_engagements(ev))
+    batch = marts.player_match_metrics(pm, stg, ev)
     streamed = read_layer(spark, f"{out}/warehouse", "marts", "player_match_metrics", batch.schema)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0

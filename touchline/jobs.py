@@ -284,13 +284,10 @@ def not_null_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Failures of every declared rule over the models of ``root``.
+    """Write every layer, evaluate its declared rules and report the failures of each rule."""
+    from touchline.plans import build
 
-    The same rules gate ``full_refresh_build`` right after each model is
-    written; ``touchline.plans.build.quality_report_of_build`` evaluates them
-    on freshly stored tables instead.
-    """
-    return quality.quality_report(_rule_models(spark, root))
+    return build.quality_report_of_build(spark, root, warehouse_of(spark, root))
 
 
 def event_layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -10,11 +10,11 @@ is a status table with one row per step.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import checks
 from touchline.operators.shaping import union_all
 from touchline.plans import intermediate, landing, marts, quality, staging
 from touchline.plans.models import MODEL_LAYERS, PARTITIONING
@@ -24,6 +24,8 @@ from touchline.sources.raw import read_table
 
 Stored = dict[str, DataFrame]
 
+TYPED_EVENTS = ["off_ball_runs", "passing_options", "on_ball_engagements"]
+
 # Each model with the stored models it reads and how it is built from them.
 BUILD_GRAPH: list[tuple[str, list[str], Callable[[SparkSession, str, Stored, Column], DataFrame]]] = [
     ("stg_matches", [], lambda s, r, m, t: staging.stg_matches(read_table(s, r, "match_documents"), t)),
@@ -39,54 +41,19 @@ BUILD_GRAPH: list[tuple[str, list[str], Callable[[SparkSession, str, Stored, Col
     ("player_possessions", ["stg_dynamic_events"],
      lambda s, r, m, t: intermediate.player_possessions(m["stg_dynamic_events"])),
     ("phases_of_play", ["stg_phases_of_play"], lambda s, r, m, t: intermediate.phases_of_play(m["stg_phases_of_play"])),
-    ("player_match_metrics", ["player_matches", "stg_matches", "off_ball_runs", "passing_options", "on_ball_engagements"],
-     lambda s, r, m, t: marts.player_match_metrics(
-         m["player_matches"], m["stg_matches"], m["off_ball_runs"], m["passing_options"], m["on_ball_engagements"])),
-    ("team_match_summary", ["player_matches", "stg_matches", "off_ball_runs", "passing_options", "on_ball_engagements"],
-     lambda s, r, m, t: marts.team_match_summary(
-         m["player_matches"], m["stg_matches"], m["off_ball_runs"], m["passing_options"], m["on_ball_engagements"])),
+    # The marts measure staged events; the typed tables are listed because their rules must hold first.
+    ("player_match_metrics", ["player_matches", "stg_matches", "stg_dynamic_events", *TYPED_EVENTS],
+     lambda s, r, m, t: marts.player_match_metrics(m["player_matches"], m["stg_matches"], m["stg_dynamic_events"])),
+    ("team_match_summary", ["player_matches", "stg_matches", "stg_dynamic_events", *TYPED_EVENTS],
+     lambda s, r, m, t: marts.team_match_summary(m["player_matches"], m["stg_matches"], m["stg_dynamic_events"])),
     ("team_season_summary", ["team_match_summary"], lambda s, r, m, t: marts.team_season_summary(m["team_match_summary"])),
     ("team_phase_summary", ["phases_of_play"], lambda s, r, m, t: marts.team_phase_summary(m["phases_of_play"])),
 ]
 
 
-def model_rule_counts(name: str, stored: Stored) -> DataFrame | None:
-    """``(rule_type, model, column_name, failures)`` of the rules declared on one model."""
-    df = stored[name]
-    frames = []
-    if name in quality.NOT_NULL_RULES:
-        frames.append(quality.not_null_counts(name, df, quality.NOT_NULL_RULES[name]).select(
-            F.lit("not_null").alias("rule_type"), "model", "column_name", F.col("null_rows").alias("failures")
-        ))
-
-    def single(rule: str, column: str, violations: DataFrame) -> DataFrame:
-        return violations.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(rule).alias("rule_type"), F.lit(name).alias("model"), F.lit(column).alias("column_name"), "failures"
-        )
-
-    if name in quality.UNIQUE_RULES:
-        key = quality.UNIQUE_RULES[name]
-        frames.append(single("unique", key, checks.check_unique(df, key)))
-    if name in quality.ACCEPTED_VALUE_RULES:
-        column, values = quality.ACCEPTED_VALUE_RULES[name]
-        frames.append(single("accepted_values", column, checks.check_accepted_values(df, column, values)))
-    if name in quality.MATCH_LINK_CHILDREN:
-        frames.append(single("relationships", "match_id", checks.check_relationship(
-            df.select("match_id"), "match_id", stored["stg_matches"], "match_id")))
-    if name == "stg_dynamic_events":
-        frames.append(single("grain", "match_id,event_id", quality.event_grain_check(df)))
-    if name == "team_match_summary":
-        frames.append(single("group_size", "match_id", quality.two_teams_per_match_check(df)))
-    if name == "player_match_metrics":
-        frames.append(single("part_within_whole", "runs_received", quality.runs_received_check(df)))
-    if not frames:
-        return None
-    return union_all(frames)
-
-
 def build_layers(
     spark: SparkSession, root: str, warehouse: str | None = None, loaded_at: Column | None = None,
-    stop_on_failure: bool = True, check_rules: bool = True,
+    stop_on_failure: bool = True,
 ) -> tuple[list[tuple], Stored]:
     """Write every model in dependency order; returns status rows and the stored tables."""
     loaded = loaded_at if loaded_at is not None else build_timestamp()
@@ -102,9 +69,10 @@ def build_layers(
             continue
         stored[name] = publish(spark, build(spark, root, stored, loaded), layer, name,
                                PARTITIONING.get(name, ()), root=warehouse)
-        counts = model_rule_counts(name, stored) if check_rules else None
-        failed = [] if counts is None else [
-            f"{r['rule_type']}({r['column_name']})={r['failures']}" for r in counts.where("failures > 0").collect()
+        rules = quality.rule_counts(name, stored)
+        failed = [
+            f"{r['rule_type']}({r['column_name']})={r['failures']}"
+            for r in (union_all(rules).where("failures > 0").collect() if rules else [])
         ]
         state[name] = "failed rules" if failed else "success"
         rows.append((step, layer, name, state[name], stored[name].count(), len(failed), "; ".join(failed) or None))
@@ -129,9 +97,35 @@ def full_refresh_build(
 
 
 def quality_report_of_build(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Write every layer, then evaluate every declared rule on the stored tables."""
-    _, stored = build_layers(spark, root, warehouse, stop_on_failure=False, check_rules=False)
-    return quality.quality_report(stored)
+    """Write each layer, evaluate its rules on the stored tables, and report every declared rule.
+
+    All layers are written, so that every rule gets its count. The outcome of
+    each layer is stored as the table ``build_status`` of the layer ``checks``;
+    a build with a failed layer is not fit for use. Models of a layer that do
+    not read each other are written at the same time.
+    """
+    loaded, stored, report, outcome = build_timestamp(), {}, [], []
+
+    def write(model: tuple) -> DataFrame:
+        name, _, build = model
+        return publish(spark, build(spark, root, stored, loaded), MODEL_LAYERS[name], name, PARTITIONING.get(name, ()), warehouse)
+
+    for layer in dict.fromkeys(MODEL_LAYERS.values()):
+        waiting = [model for model in BUILD_GRAPH if MODEL_LAYERS[model[0]] == layer]
+        names = [name for name, *_ in waiting]
+        while waiting:
+            ready = [model for model in waiting if all(d in stored for d in model[1])]
+            with ThreadPoolExecutor(len(ready)) as pool:
+                stored.update(zip([name for name, *_ in ready], list(pool.map(write, ready))))
+            waiting = [model for model in waiting if model[0] not in stored]
+        rules = quality.quality_report(stored, names)
+        found = rules.collect()
+        report += found
+        failed = sum(not r.passed for r in found)
+        outcome.append((layer, "failed" if failed else "success", failed))
+    status = spark.createDataFrame(outcome, "layer string, status string, failed_rules int")
+    publish(spark, status, "checks", "build_status", root=warehouse)
+    return spark.createDataFrame(report, rules.schema)
 
 
 def update_run(spark: SparkSession, root: str, warehouse: str | None = None, force: bool = False) -> DataFrame:

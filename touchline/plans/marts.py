@@ -5,8 +5,8 @@ to one and nothing fans out; the entity list (the spine) keeps entities
 without events, whose counts become zero. Rates are always recomputed from
 summed counts and summed minutes, never averaged.
 
-The three event tables are narrowed to one shared shape and aggregated in a
-single pass: one partial aggregation and one shuffle of already-combined
+The staged events are read once, narrowed to what is measured and aggregated
+in a single pass: one partial aggregation and one shuffle of already-combined
 rows, whichever kinds a group holds. A hot team or player only grows its
 map-side partial row, never a reducer's input.
 """
@@ -21,54 +21,23 @@ from pyspark.sql import functions as F
 from touchline.functions.exact import exact_mean, exact_sum, exact_sum_over
 from touchline.functions.keys import fixture_label, surrogate_key, zero_fill
 from touchline.functions.rounding import pct, per_30, round_columns, round_half_away
-
-_KIND = "_kind"
-_NARROW = [
-    "match_id", "player_id", "team_id", _KIND,
-    "in_behind", "dangerous", "received", "last_line", "run_distance", "run_speed", "option_xthreat",
-    "engagement_type", "beaten", "forced_back", "stopped",
-]
-
-
-_NARROW_TYPES = [
-    "bigint", "bigint", "bigint", "string",
-    "boolean", "boolean", "boolean", "boolean", "double", "double", "double",
-    "string", "boolean", "boolean", "boolean",
-]
-
-
-def _narrow(df: DataFrame, kind: str, mapping: dict[str, str]) -> DataFrame:
-    """One event table in the shared narrow shape; ``mapping`` gives SQL for its own measures."""
-    exprs = []
-    for name, kind_type in zip(_NARROW, _NARROW_TYPES, strict=True):
-        if name == _KIND:
-            exprs.append(f"'{kind}' AS {_KIND}")
-        elif name in ("match_id", "player_id", "team_id"):
-            exprs.append(f"CAST({name} AS {kind_type}) AS {name}")
-        else:
-            exprs.append(f"CAST({mapping.get(name, 'NULL')} AS {kind_type}) AS {name}")
-    return df.selectExpr(*exprs)
-
-
-def stacked_measures(runs: DataFrame, options: DataFrame, engagements: DataFrame) -> DataFrame:
-    """The three event tables in one narrow shape, tagged by kind."""
-    r = _narrow(runs, "run", {
-        "in_behind": "is_run_in_behind", "dangerous": "is_dangerous", "received": "was_received",
-        "run_distance": "distance_covered_m", "run_speed": "speed_avg_kmh",
-    })
-    o = _narrow(options, "option", {
-        "dangerous": "is_dangerous", "received": "was_received", "last_line": "breaks_last_line",
-        "option_xthreat": "xthreat",
-    })
-    e = _narrow(engagements, "engagement", {
-        "engagement_type": "engagement_type", "beaten": "was_beaten_by_ball OR was_beaten_by_movement",
-        "forced_back": "forced_backward_pass", "stopped": "stopped_danger",
-    })
-    return r.unionByName(o).unionByName(e)
+from touchline.plans.intermediate import ENGAGEMENT, OPTION, RUN
+
+def measured_events(events: DataFrame) -> DataFrame:
+    """Staged runs, passing options and engagements, narrowed to what the marts measure."""
+    return events.where(F.col("event_type").isin(RUN, OPTION, ENGAGEMENT)).selectExpr(
+        "match_id", "player_id", "team_id", "event_type",
+        "intended_run_behind AS in_behind", "dangerous", "received", "last_line_break AS last_line",
+        f"CASE WHEN event_type = '{RUN}' THEN distance_covered END AS run_distance",
+        f"CASE WHEN event_type = '{RUN}' THEN speed_avg END AS run_speed",
+        f"CASE WHEN event_type = '{OPTION}' THEN xthreat END AS option_xthreat",
+        "event_subtype AS engagement_type", "beaten_by_possession OR beaten_by_movement AS beaten",
+        "force_backward AS forced_back", "stop_possession_danger AS stopped",
+    )
 
 
 def _is(kind: str) -> Column:
-    return F.col(_KIND) == kind
+    return F.col("event_type") == kind
 
 
 def _count(kind: str, flag: Column | None = None) -> Column:
@@ -80,27 +49,27 @@ def _engagement_type(value: str) -> Column:
     return F.col("engagement_type") == value
 
 
-def player_event_measures(stacked: DataFrame) -> DataFrame:
+def player_event_measures(measured: DataFrame) -> DataFrame:
     """Per ``(match_id, player_id)``: every player-grain count and sum."""
-    return stacked.groupBy("match_id", "player_id").agg(
-        _count("run").alias("off_ball_runs"),
-        _count("run", F.col("in_behind")).alias("runs_in_behind"),
-        _count("run", F.col("dangerous")).alias("dangerous_runs"),
-        _count("run", F.col("received")).alias("runs_received"),
+    return measured.groupBy("match_id", "player_id").agg(
+        _count(RUN).alias("off_ball_runs"),
+        _count(RUN, F.col("in_behind")).alias("runs_in_behind"),
+        _count(RUN, F.col("dangerous")).alias("dangerous_runs"),
+        _count(RUN, F.col("received")).alias("runs_received"),
         exact_sum("run_distance").alias("_run_distance"),
         exact_mean("run_speed").alias("_run_speed"),
-        _count("option").alias("passing_options"),
-        _count("option", F.col("dangerous")).alias("dangerous_options"),
-        _count("option", F.col("received")).alias("options_received"),
-        _count("option", F.col("last_line")).alias("options_breaking_last_line"),
+        _count(OPTION).alias("passing_options"),
+        _count(OPTION, F.col("dangerous")).alias("dangerous_options"),
+        _count(OPTION, F.col("received")).alias("options_received"),
+        _count(OPTION, F.col("last_line")).alias("options_breaking_last_line"),
         exact_sum("option_xthreat").alias("_option_xthreat"),
-        _count("engagement").alias("on_ball_engagements"),
-        _count("engagement", _engagement_type("pressing")).alias("pressing_engagements"),
-        _count("engagement", _engagement_type("counter_press")).alias("counter_press_engagements"),
-        _count("engagement", _engagement_type("recovery_press")).alias("recovery_press_engagements"),
-        _count("engagement", F.col("beaten")).alias("times_beaten"),
-        _count("engagement", F.col("forced_back")).alias("forced_backward_passes"),
-        _count("engagement", F.col("stopped")).alias("danger_stopped"),
+        _count(ENGAGEMENT).alias("on_ball_engagements"),
+        _count(ENGAGEMENT, _engagement_type("pressing")).alias("pressing_engagements"),
+        _count(ENGAGEMENT, _engagement_type("counter_press")).alias("counter_press_engagements"),
+        _count(ENGAGEMENT, _engagement_type("recovery_press")).alias("recovery_press_engagements"),
+        _count(ENGAGEMENT, F.col("beaten")).alias("times_beaten"),
+        _count(ENGAGEMENT, F.col("forced_back")).alias("forced_backward_passes"),
+        _count(ENGAGEMENT, F.col("stopped")).alias("danger_stopped"),
     )
 
 
@@ -111,20 +80,14 @@ def match_facts(stg_matches: DataFrame) -> DataFrame:
     )
 
 
-def player_match_metrics(
-    player_matches: DataFrame,
-    stg_matches: DataFrame,
-    runs: DataFrame,
-    options: DataFrame,
-    engagements: DataFrame,
-) -> DataFrame:
+def player_match_metrics(player_matches: DataFrame, stg_matches: DataFrame, events: DataFrame) -> DataFrame:
     """Per player and match: counts beside rates per 30 minutes of exposure.
 
     Attacking rates use minutes with the team in possession (TIP), defensive
     ones minutes with the opponent in possession (OTIP). Events of players
     absent from ``player_matches`` do not reach this table.
     """
-    measures = player_event_measures(stacked_measures(runs, options, engagements))
+    measures = player_event_measures(measured_events(events))
     return player_match_metrics_from_measures(player_matches, stg_matches, measures)
 
 
@@ -185,19 +148,19 @@ def team_possession_clock(player_matches: DataFrame) -> DataFrame:
     )
 
 
-def team_event_measures(stacked: DataFrame) -> DataFrame:
+def team_event_measures(measured: DataFrame) -> DataFrame:
     """Per ``(match_id, team_id)``: every team-grain count and sum, whoever the player."""
-    return stacked.groupBy("match_id", "team_id").agg(
-        _count("run").alias("off_ball_runs"),
-        _count("run", F.col("in_behind")).alias("runs_in_behind"),
-        _count("run", F.col("received")).alias("runs_received"),
+    return measured.groupBy("match_id", "team_id").agg(
+        _count(RUN).alias("off_ball_runs"),
+        _count(RUN, F.col("in_behind")).alias("runs_in_behind"),
+        _count(RUN, F.col("received")).alias("runs_received"),
         exact_sum("run_distance").alias("_run_distance"),
-        _count("option").alias("passing_options"),
-        _count("option", F.col("dangerous")).alias("dangerous_options"),
-        _count("option", F.col("last_line")).alias("options_breaking_last_line"),
-        _count("engagement").alias("on_ball_engagements"),
-        _count("engagement", _engagement_type("counter_press")).alias("counter_press_engagements"),
-        _count("engagement", F.col("forced_back")).alias("forced_backward_passes"),
+        _count(OPTION).alias("passing_options"),
+        _count(OPTION, F.col("dangerous")).alias("dangerous_options"),
+        _count(OPTION, F.col("last_line")).alias("options_breaking_last_line"),
+        _count(ENGAGEMENT).alias("on_ball_engagements"),
+        _count(ENGAGEMENT, _engagement_type("counter_press")).alias("counter_press_engagements"),
+        _count(ENGAGEMENT, F.col("forced_back")).alias("forced_backward_passes"),
     )
 
 
@@ -208,20 +171,14 @@ TEAM_COUNTS = [
 ]
 
 
-def team_match_summary(
-    player_matches: DataFrame,
-    stg_matches: DataFrame,
-    runs: DataFrame,
-    options: DataFrame,
-    engagements: DataFrame,
-) -> DataFrame:
+def team_match_summary(player_matches: DataFrame, stg_matches: DataFrame, events: DataFrame) -> DataFrame:
     """Per team and match: counts of all the team's events and three rates.
 
     Counted from the events, not from the player mart, so events of players
     without minutes are included here.
     """
     clock = team_possession_clock(player_matches)
-    measures = team_event_measures(stacked_measures(runs, options, engagements))
+    measures = team_event_measures(measured_events(events))
     spine = clock.join(match_facts(stg_matches), "match_id", "inner")
     m = spine.alias("s").join(
         measures.alias("m"),

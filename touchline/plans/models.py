@@ -76,10 +76,7 @@ class Models:
     # marts
     @cached_property
     def player_match_metrics(self) -> DataFrame:
-        return marts.player_match_metrics(
-            self.player_matches, self.stg_matches, self.off_ball_runs, self.passing_options,
-            self.on_ball_engagements,
-        )
+        return marts.player_match_metrics(self.player_matches, self.stg_matches, self.stg_dynamic_events)
 
     @cached_property
     def team_possession_clock(self) -> DataFrame:
@@ -87,10 +84,7 @@ class Models:
 
     @cached_property
     def team_match_summary(self) -> DataFrame:
-        return marts.team_match_summary(
-            self.player_matches, self.stg_matches, self.off_ball_runs, self.passing_options,
-            self.on_ball_engagements,
-        )
+        return marts.team_match_summary(self.player_matches, self.stg_matches, self.stg_dynamic_events)
 
     @cached_property
     def team_season_summary(self) -> DataFrame:

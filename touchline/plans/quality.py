@@ -7,9 +7,9 @@ anti-joins against distinct parent keys.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
@@ -136,41 +136,39 @@ def match_link_check(models: Mapping[str, DataFrame], children: list[str] = MATC
     return _union(frames)
 
 
-def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
-    """Failures per declared rule; ``passed`` when a rule has none."""
-    frames = []
-    for model, columns in NOT_NULL_RULES.items():
-        frames.append(not_null_counts(model, models[model], columns).select(
-            F.lit("not_null").alias("rule_type"), "model", "column_name", F.col("null_rows").alias("failures")
-        ))
-    for model, key in UNIQUE_RULES.items():
-        frames.append(checks.check_unique(models[model], key).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit("unique").alias("rule_type"), F.lit(model).alias("model"), F.lit(key).alias("column_name"),
-            "failures",
-        ))
-    for model, (column, values) in ACCEPTED_VALUE_RULES.items():
-        frames.append(checks.check_accepted_values(models[model], column, values).agg(
-            F.count(F.lit(1)).alias("failures")
-        ).select(
-            F.lit("accepted_values").alias("rule_type"), F.lit(model).alias("model"),
-            F.lit(column).alias("column_name"), "failures",
-        ))
-    for child in MATCH_LINK_CHILDREN:
-        orphans = checks.check_relationship(_rows_by_match(models[child]), "match_id", models["stg_matches"], "match_id")
-        frames.append(orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures")).select(
-            F.lit("relationships").alias("rule_type"), F.lit(child).alias("model"),
-            F.lit("match_id").alias("column_name"), "failures",
+def rule_counts(name: str, models: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """``(rule_type, model, column_name, failures)`` of the rules declared on one model."""
+    df, frames = models[name], []
+
+    def add(rule: str, column: str, violations: DataFrame, failures: Column = F.count(F.lit(1))) -> None:
+        frames.append(violations.agg(failures.alias("failures")).select(
+            F.lit(rule).alias("rule_type"), F.lit(name).alias("model"), F.lit(column).alias("column_name"), "failures"
         ))
-    singular = [
-        ("grain", "stg_dynamic_events", "match_id,event_id", event_grain_check(models["stg_dynamic_events"])),
-        ("group_size", "team_match_summary", "match_id", two_teams_per_match_check(models["team_match_summary"])),
-        ("part_within_whole", "player_match_metrics", "runs_received", runs_received_check(models["player_match_metrics"])),
-    ]
-    for rule, model, column, violations in singular:
-        frames.append(violations.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(rule).alias("rule_type"), F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-            "failures",
+
+    if name in NOT_NULL_RULES:
+        frames.append(not_null_counts(name, df, NOT_NULL_RULES[name]).select(
+            F.lit("not_null").alias("rule_type"), "model", "column_name", F.col("null_rows").alias("failures")
         ))
+    if name in UNIQUE_RULES:
+        add("unique", UNIQUE_RULES[name], checks.check_unique(df, UNIQUE_RULES[name]))
+    if name in ACCEPTED_VALUE_RULES:
+        column, values = ACCEPTED_VALUE_RULES[name]
+        add("accepted_values", column, checks.check_accepted_values(df, column, values))
+    if name in MATCH_LINK_CHILDREN:
+        orphans = checks.check_relationship(_rows_by_match(df), "match_id", models["stg_matches"], "match_id")
+        add("relationships", "match_id", orphans, F.coalesce(F.sum("rows"), F.lit(0)))
+    if name == "stg_dynamic_events":
+        add("grain", "match_id,event_id", event_grain_check(df))
+    if name == "team_match_summary":
+        add("group_size", "match_id", two_teams_per_match_check(df))
+    if name == "player_match_metrics":
+        add("part_within_whole", "runs_received", runs_received_check(df))
+    return frames
+
+
+def quality_report(models: Mapping[str, DataFrame], names: Iterable[str] | None = None) -> DataFrame:
+    """Failures per rule declared on the named models, or on all; ``passed`` when a rule has none."""
+    frames = [frame for name in names or models for frame in rule_counts(name, models)]
     report = _union(frames)
     return report.select(
         "rule_type", "model", "column_name", F.col("failures").cast("bigint").alias("failures"),

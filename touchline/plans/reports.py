@@ -283,10 +283,11 @@ def team_pressing_by_third(engagements: DataFrame, clock: DataFrame, stg_matches
     count a match twice.
     """
     seasons = stg_matches.select("match_id", "season_name").distinct()
+    per_match = engagements.groupBy("match_id", "team_id", "third_start").agg(F.count(F.lit(1)).alias("engagements"))
     counts = (
-        engagements.join(seasons, "match_id", "inner")
+        per_match.join(seasons, "match_id", "inner")
         .groupBy("team_id", "season_name", "third_start")
-        .agg(F.count(F.lit(1)).alias("engagements"))
+        .agg(F.sum("engagements").alias("engagements"))
     )
     minutes = (
         clock.join(seasons, "match_id", "inner")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.session import shared_dir
 
-LAYERS = ("staging", "intermediate", "marts")
+LAYERS = ("staging", "intermediate", "marts", "checks")
 
 
 def warehouse_root(spark: SparkSession) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.plans import intermediate, marts, staging
+from touchline.plans import marts, staging
 from touchline.schemas import EVENT_COLUMNS, struct_of
 from touchline.sources.layers import read_layer, write_layer, write_version
 
@@ -111,9 +111,7 @@ def run_player_match_metrics(
     arrived before their match document count as soon as it lands.
     """
     stg = staging.stg_dynamic_events(events, F.lit(None).cast("timestamp_ntz"))
-    measures = marts.player_event_measures(marts.stacked_measures(
-        intermediate.off_ball_runs(stg), intermediate.passing_options(stg), intermediate.on_ball_engagements(stg)
-    ))
+    measures = marts.player_event_measures(marts.measured_events(stg))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_layer(batch, warehouse, "intermediate", "player_event_measures")
