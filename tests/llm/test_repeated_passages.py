@@ -54,3 +54,19 @@ def test_one_copy_stays(planted):
 
 def test_empty_table(spark):
     assert not repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect()
+
+
+def test_near_copies_of_a_line_go_as_a_whole(spark):
+    """Lines of 51 made-up words, each in two texts, with the middle word changed in the second."""
+    rng = random.Random(7)
+    rows, lines = [], {}
+    for i in range(0, 80, 2):
+        words = made_up(rng, 51)
+        for doc in i, i + 1:
+            lines[doc] = " ".join(words)
+            rows.append((doc, "\n".join([" ".join(made_up(rng, 30)), lines[doc], " ".join(made_up(rng, 30))])))
+            words = [*words[:25], "changed", *words[26:]]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = dict(rows)
+    removed = {r.doc_id for r in got if not r.kept and texts[r.doc_id][r.start : r.end].strip() == lines[r.doc_id]}
+    assert len(removed) >= 36 and all(doc % 2 for doc in removed)

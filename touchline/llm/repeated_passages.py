@@ -46,7 +46,12 @@ def paragraph_starts(words: np.ndarray, texts: np.ndarray, lines: np.ndarray) ->
 
 
 def _paragraphs(column: pa.Array) -> Iterator[tuple]:
-    """Blocks of texts: number of the first, and for all their paragraphs text, first and last word, and hashes."""
+    """Blocks of texts: number of the first, and for all their paragraphs text, first and last word, and hashes.
+
+    Each block comes once cut at lines and words, and once at lines only, for
+    near copies whose changed words fall into short pieces. ``new`` marks the
+    paragraphs that did not come before: those lines that were cut further.
+    """
     for first, data, offsets in text_blocks(column):
         words, bounds, at = word_hashes(data, offsets)
         if not len(words):
@@ -55,15 +60,20 @@ def _paragraphs(column: pa.Array) -> Iterator[tuple]:
         breaks = np.cumsum(data == 10)
         lines = np.ones(len(words), bool)
         lines[1:] = (breaks[at[1:]] != breaks[at[:-1]]) | (texts[1:] != texts[:-1])
-        starts = np.flatnonzero(paragraph_starts(words, texts, lines))
-        ends = np.append(starts[1:], len(words))
-        # Shingles that stay within their paragraph; a short one is its own only shingle.
-        hashes = np.append(runs_of_words(words, WORDS), np.zeros(min(WORDS - 1, len(words)), np.uint64))[: len(words)]
-        inside = np.arange(len(words)) + WORDS <= np.repeat(ends, ends - starts)
-        short = ends - starts < WORDS
-        whole = mix(np.add.reduceat(words * (np.arange(len(words)) - np.repeat(starts, ends - starts) + 1).astype(np.uint64), starts))
-        hashes[starts[short]], inside[starts[short]] = whole[short], True
-        yield first, data, offsets, at, texts[starts], starts, ends, hashes, inside
+        cuts = paragraph_starts(words, texts, lines)
+        runs = np.append(runs_of_words(words, WORDS), np.zeros(min(WORDS - 1, len(words)), np.uint64))[: len(words)]
+        whole_lines = np.flatnonzero(lines)
+        for whole, starts in (False, np.flatnonzero(cuts)), (True, whole_lines):
+            new = np.add.reduceat(cuts.astype(np.int64), whole_lines) > 1 if whole else np.ones(len(starts), bool)
+            if not new.any():
+                continue
+            ends = np.append(starts[1:], len(words))
+            # Shingles that stay within their paragraph; a short one is its own only shingle.
+            hashes, inside = runs.copy(), np.arange(len(words)) + WORDS <= np.repeat(ends, ends - starts)
+            short = ends - starts < WORDS
+            sums = mix(np.add.reduceat(words * (np.arange(len(words)) - np.repeat(starts, ends - starts) + 1).astype(np.uint64), starts))
+            hashes[starts[short]], inside[starts[short]] = sums[short], True
+            yield first, data, offsets, at, bounds, texts[starts], whole, new, starts, ends, hashes, inside
 
 
 def _registers(hashes: np.ndarray, inside: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -82,12 +92,12 @@ def _band_keys(registers: np.ndarray) -> np.ndarray:
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for *_, starts, _, hashes, inside in _paragraphs(batch.column(1)):
-            yield pa.RecordBatch.from_arrays([pa.array(_band_keys(_registers(hashes, inside, starts)).ravel())], ["key"])
+        for *_, new, starts, _, hashes, inside in _paragraphs(batch.column(1)):
+            yield pa.RecordBatch.from_arrays([pa.array(_band_keys(_registers(hashes, inside, starts)[new]).ravel())], ["key"])
 
 
 _FOUND = {
-    "doc_id": "long", "text_number": "long", "paragraph": "long", "start": "long", "end": "long", "n_words": "long",
+    "doc_id": "long", "text_number": "long", "whole": "boolean", "first_word": "long", "start": "long", "end": "long", "n_words": "long",
     "n": "long", "h1": "long", "h2": "long", "keys": "array<long>", "packed": "binary",
 }
 
@@ -102,10 +112,10 @@ def _candidates(bitmap):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, number, seen = KeyFilter(bitmap.value), 0, set()
         for batch in batches:
-            for first, data, offsets, at, texts, starts, ends, hashes, inside in _paragraphs(batch.column(1)):
+            for first, data, offsets, at, bounds, texts, whole, new, starts, ends, hashes, inside in _paragraphs(batch.column(1)):
                 registers = _registers(hashes, inside, starts)
                 keys = _band_keys(registers)
-                chosen = np.flatnonzero(bits.has(keys).any(axis=1))
+                chosen = np.flatnonzero(new & bits.has(keys).any(axis=1))
                 points = np.append(0, np.cumsum((data & 0xC0) != 0x80))
                 base = points[offsets[texts]]
                 stops = np.minimum(np.append(at, len(data))[ends], offsets[texts + 1])
@@ -120,7 +130,7 @@ def _candidates(bitmap):
                         packed[place] = pack_set(registers[i] & np.uint64(0xFFFF), np.unique(hashes[own][inside[own]]))
                 text = first + texts[chosen]
                 places = (points[at[starts]] - base)[chosen], (points[stops] - base)[chosen], (ends - starts)[chosen]
-                arrays = [batch.column(0).take(pa.array(text)), *(pa.array(x) for x in (number + text, chosen, *places, *same))]
+                arrays = [batch.column(0).take(pa.array(text)), *(pa.array(x) for x in (number + text, np.full(len(chosen), whole), (starts - bounds[texts])[chosen], *places, *same))]
                 yield pa.RecordBatch.from_arrays([*arrays, pa.array(new_keys, pa.list_(pa.int64())), pa.array(packed, pa.binary())], list(_FOUND))
             number += batch.num_rows
 
@@ -131,12 +141,19 @@ def _share_a_band(many: np.ndarray, one: np.ndarray, sizes: np.ndarray, size: in
     return (many == one).sum(axis=1) >= ROWS
 
 
+def _across_documents(groups: DataFrame) -> DataFrame:
+    """Groups that span several documents, and the row of each that stays."""
+    several = groups.where(~F.col("first.doc_id").eqNullSafe(F.col("last")))
+    return several.select("group_id", F.col("first.row").alias("first_row"))
+
+
 def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20) -> DataFrame:
     """Find passages that stand in several documents, and say which copy stays.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Texts are cut
     into paragraphs at line breaks and at places that the words themselves set
-    (``paragraph_starts``). Two paragraphs are linked if the Jaccard similarity
+    (``paragraph_starts``); lines that are cut further also count as a whole, so
+    a changed word does not hide a near copy. Two paragraphs are linked if the Jaccard similarity
     of their five-word shingles is ``percent`` or more; links are confirmed on
     the full sets and joined into groups. A group counts if it spans several
     documents. Neighbouring paragraphs of such groups form a passage; passages
@@ -146,7 +163,8 @@ def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20)
     (code points, end exclusive), ``n_words``, ``passage_words``, ``group_id``
     and ``kept``, which is true for the first paragraph of a group by
     ``doc_id`` and place and false for those to remove. Null and empty texts
-    have no passages. Rows that repeat a ``doc_id`` count as one document. A
+    have no passages. A line removed as a whole has no rows for its parts; a
+    line that stays may have some, which overlap it. Rows that repeat a ``doc_id`` count as one document. A
     null ``doc_id`` comes first. An empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -157,8 +175,8 @@ def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20)
 
     same = ["n", "h1", "h2"]
     # What a group needs to know of its members is gathered here, before any join.
-    first = F.min(F.struct("doc_id", "start", "row"))
-    classes = found.groupBy(*same).agg(F.min("row").alias("node"), first.alias("first"), F.max("doc_id").alias("last"))
+    first = F.min(F.struct("doc_id", "start", "row")).alias("first")
+    classes = found.groupBy(*same).agg(F.min("row").alias("node"), first, F.max("doc_id").alias("last"))
     classes = stored(classes, "classes")
     chosen = found.join(classes.select("node"), F.col("row") == F.col("node"))
 
@@ -167,16 +185,27 @@ def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20)
 
     roots = similar_groups(chosen.select("node", "keys"), load, BANDS * ROWS, percent, _share_a_band)
     grouped = classes.join(roots, "node", "left").withColumn("group_id", F.coalesce("root", "node"))
-    groups = grouped.groupBy("group_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    groups = groups.where(~F.col("first.doc_id").eqNullSafe(F.col("last"))).select("group_id", F.col("first.row").alias("first_row"))
+    groups = _across_documents(grouped.groupBy("group_id").agg(F.min("first").alias("first"), F.max("last").alias("last")))
     repeated = stored(grouped.select(*same, "group_id").join(groups, "group_id"), "repeated")
 
-    text = Window.partitionBy("task", "text_number")
+    # What lies in a line that goes as a whole cannot be the copy that stays.
+    text = Window.partitionBy("task", "text_number").orderBy("first_word", F.desc("whole"))
+    before = text.rowsBetween(Window.unboundedPreceding, -1)
+    gone = F.max(F.when(F.col("whole") & (F.col("row") != F.col("first_row")), F.col("last_word"))).over(before)
+    members = (
+        found.drop("keys", "packed").join(repeated, same).drop(*same)
+        .withColumn("last_word", F.col("first_word") + F.col("n_words"))
+        .withColumn("gone", gone).where("whole OR gone IS NULL OR last_word > gone").drop("gone", "first_row")
+    )
+    members = stored(members, "members")
+    groups = _across_documents(members.groupBy("group_id").agg(first, F.max("doc_id").alias("last")))
+
     passage = Window.partitionBy("task", "text_number", "passage")
     return (
-        found.drop("keys", "packed").join(repeated, same)
-        .withColumn("passage", F.col("paragraph") - F.row_number().over(text.orderBy("paragraph")))
-        .withColumn("passage_words", F.sum("n_words").over(passage))
+        members.join(groups, "group_id")
+        .withColumn("opens", F.coalesce(F.col("first_word") > F.max("last_word").over(before), F.lit(True)).cast("int"))
+        .withColumn("passage", F.sum("opens").over(text.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("passage_words", F.max("last_word").over(passage) - F.min("first_word").over(passage))
         .where(F.col("passage_words") >= least_words)
         .select("doc_id", "start", "end", "n_words", "passage_words", "group_id", (F.col("row") == F.col("first_row")).alias("kept"))
     )
