@@ -70,3 +70,21 @@ def test_near_copies_of_a_line_go_as_a_whole(spark):
     texts = dict(rows)
     removed = {r.doc_id for r in got if not r.kept and texts[r.doc_id][r.start : r.end].strip() == lines[r.doc_id]}
     assert len(removed) >= 36 and all(doc % 2 for doc in removed)
+
+
+def test_short_passages_are_covered_to_their_edges(spark):
+    """Made-up passages of 51 words in the middle of lines."""
+    rng = random.Random(9)
+    rows, passages = [], {}
+    for i in range(120):
+        passages[i] = passages[i - 1] if i % 2 else " ".join(made_up(rng, 51))
+        rows.append((i, " ".join([*made_up(rng, 40), passages[i], *made_up(rng, 40)])))
+    covered = {i: set() for i in passages}
+    for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        covered[r.doc_id] |= set(range(r.start, r.end))
+    for i, text in rows:
+        at = text.index(passages[i])
+        inside = set(range(at, at + len(passages[i]) + 1))
+        assert inside <= covered[i], i
+        # A paragraph that is similar but not equal may bring a few words of its own.
+        assert len("".join(text[c] for c in sorted(covered[i] - inside)).split()) <= 4, i

@@ -73,7 +73,7 @@ def _paragraphs(column: pa.Array) -> Iterator[tuple]:
             short = ends - starts < WORDS
             sums = mix(np.add.reduceat(words * (np.arange(len(words)) - np.repeat(starts, ends - starts) + 1).astype(np.uint64), starts))
             hashes[starts[short]], inside[starts[short]] = sums[short], True
-            yield first, data, offsets, at, bounds, texts[starts], whole, new, starts, ends, hashes, inside
+            yield first, data, offsets, at, bounds, np.flatnonzero(cuts), texts[starts], whole, new, starts, ends, hashes, inside
 
 
 def _registers(hashes: np.ndarray, inside: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -98,10 +98,23 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 _FOUND = {
     "doc_id": "long", "text_number": "long", "whole": "boolean", "first_word": "long", "start": "long", "end": "long", "n_words": "long",
-    "n": "long", "h1": "long", "h2": "long", "keys": "array<long>", "packed": "binary",
+    "n": "long", "h1": "long", "h2": "long", "before": "string", "after": "string", "keys": "array<long>", "packed": "binary",
 }
 
 
+def _surroundings(data: np.ndarray, at: np.ndarray, cuts: np.ndarray, starts: np.ndarray, ends: np.ndarray, lows: np.ndarray, highs: np.ndarray, stops: np.ndarray) -> list[list[bytes]]:
+    """The words before and after each paragraph, as far as copies can agree without being cut alike.
+
+    That is the neighbouring paragraph and the words that set its far end.
+    ``lows`` and ``highs`` are the first and last word of the text, ``stops`` its last byte.
+    """
+    raw, at, margin = data.tobytes(), np.append(at, len(data)), REACH + 2
+    back = np.maximum(cuts[np.maximum(np.searchsorted(cuts, starts) - 1, 0)] - margin, lows)
+    far = np.minimum(np.append(cuts, at.size - 1)[np.searchsorted(cuts, ends, "right")] + margin, highs)
+    spans = (at[back], at[starts]), (np.minimum(at[ends], stops), np.minimum(at[np.maximum(far, ends)], stops))
+    return [[raw[a:b] for a, b in zip(low.tolist(), high.tolist())] for low, high in spans]
+
+
 def _candidates(bitmap):
     """Paragraphs that may share a key with another, with their places.
 
@@ -112,7 +125,7 @@ def _candidates(bitmap):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, number, seen = KeyFilter(bitmap.value), 0, set()
         for batch in batches:
-            for first, data, offsets, at, bounds, texts, whole, new, starts, ends, hashes, inside in _paragraphs(batch.column(1)):
+            for first, data, offsets, at, bounds, cuts, texts, whole, new, starts, ends, hashes, inside in _paragraphs(batch.column(1)):
                 registers = _registers(hashes, inside, starts)
                 keys = _band_keys(registers)
                 chosen = np.flatnonzero(new & bits.has(keys).any(axis=1))
@@ -125,13 +138,15 @@ def _candidates(bitmap):
                 for place, (i, key) in enumerate(zip(chosen.tolist(), zip(*(x.tolist() for x in same)))):
                     if key not in seen:
                         seen.add(key)
-                        own = slice(starts[i], ends[i])
+                        part = slice(starts[i], ends[i])
                         new_keys[place] = keys[i]
-                        packed[place] = pack_set(registers[i] & np.uint64(0xFFFF), np.unique(hashes[own][inside[own]]))
-                text = first + texts[chosen]
+                        packed[place] = pack_set(registers[i] & np.uint64(0xFFFF), np.unique(hashes[part][inside[part]]))
+                own = texts[chosen]
+                around = _surroundings(data, at, cuts, starts[chosen], ends[chosen], bounds[own], bounds[own + 1], offsets[own + 1])
+                text = first + own
                 places = (points[at[starts]] - base)[chosen], (points[stops] - base)[chosen], (ends - starts)[chosen]
                 arrays = [batch.column(0).take(pa.array(text)), *(pa.array(x) for x in (number + text, np.full(len(chosen), whole), (starts - bounds[texts])[chosen], *places, *same))]
-                yield pa.RecordBatch.from_arrays([*arrays, pa.array(new_keys, pa.list_(pa.int64())), pa.array(packed, pa.binary())], list(_FOUND))
+                yield pa.RecordBatch.from_arrays([*arrays, *(pa.array(x, pa.binary()).cast(pa.string()) for x in around), pa.array(new_keys, pa.list_(pa.int64())), pa.array(packed, pa.binary())], list(_FOUND))
             number += batch.num_rows
 
     return run
@@ -141,6 +156,94 @@ def _share_a_band(many: np.ndarray, one: np.ndarray, sizes: np.ndarray, size: in
     return (many == one).sum(axis=1) >= ROWS
 
 
+def _agreements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many words next to a paragraph agree with an earlier copy, or for the copy that stays with a later one.
+
+    Rows come sorted by group, side and nearest word, then in the order of the
+    copies. The surroundings of all earlier copies form a tree of words.
+    """
+    names, key, tree, stays, most = ["row", "after", "words", "points"], None, {}, None, 0
+
+    def extent(row: int, after: bool, covered: int, context: bytes, words: int) -> list[tuple]:
+        if words <= covered:
+            return []
+        if after:
+            rest = context.split(None, words)[words:]
+            added = context[: len(context) - len(rest[0])] if rest else context
+        else:
+            rest = context.rsplit(None, words)[:-words]
+            added = context[len(rest[0]) :].lstrip() if rest else context
+        return [(row, after, words, len(added.decode()))]
+
+    def table(found: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*found)) or [[]] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.bool_(), pa.int64(), pa.int64()))], names)
+
+    for batch in batches:
+        found = []
+        for group, after, near, row, kept, covered, context in zip(*(c.to_pylist() for c in batch.columns)):
+            if (group, after, near) != key:
+                found += extent(*stays[:4], most) if stays else []
+                key, tree, stays, most = (group, after, near), {}, None, 0
+            words = context.lower().split()
+            if not after:
+                words.reverse()
+            node, agree = tree, 0
+            while agree < len(words) and words[agree] in node:
+                node, agree = node[words[agree]], agree + 1
+            for word in words[agree:]:
+                node = node.setdefault(word, {})
+            if kept:
+                stays = row, after, covered, context, words
+                continue
+            found += extent(row, after, covered, context, agree)
+            while stays and most < min(len(words), len(stays[4])) and words[: most + 1] == stays[4][: most + 1]:
+                most += 1
+        yield table(found)
+    yield table(extent(*stays[:4], most) if stays else [])
+
+
+def _extended(rows: DataFrame) -> DataFrame:
+    """Paragraphs moved out to where their copies stop agreeing, if that is beyond their passage."""
+    rows = rows.withColumns({
+        "covered_before": F.col("first_word") - F.col("passage_start"), "covered_after": F.col("passage_end") - F.col("last_word"),
+    }).drop("passage_start", "passage_end")
+    nearest = {"before": r"regexp_extract(before, '(\\S+)\\s*$', 1)", "after": r"regexp_extract(after, '^\\S+', 0)"}
+    sides = [
+        rows.where(f"{side} != ''").select(
+            "group_id", F.lit(side == "after").alias("after"), F.expr(f"xxhash64(lower({near}))").alias("near"),
+            "row", "kept", F.col(f"covered_{side}").alias("covered"), F.col(side).cast("binary").alias("context"), "doc_id", "start",
+        )
+        for side, near in nearest.items()
+    ]
+    copies = ["group_id", "after", "near"]
+    dealt = sides[0].union(sides[1]).repartition(*copies).sortWithinPartitions(*copies, "doc_id", "start", "row")
+    agreed = dealt.drop("doc_id", "start").mapInArrow(_agreements, "row long, after boolean, words long, points long")
+    moves = agreed.groupBy("row").agg(*(
+        F.sum(F.when(F.col("after") == after, F.col(of)).otherwise(0)).alias(f"{of}_{side}")
+        for side, after in (("before", False), ("after", True)) for of in ("words", "points")
+    ))
+    moved = rows.drop("before", "after", "covered_before", "covered_after").join(moves, "row", "left").fillna(0, moves.columns[1:])
+    return moved.withColumns({
+        "start": F.col("start") - F.col("points_before"), "end": F.col("end") + F.col("points_after"),
+        "first_word": F.col("first_word") - F.col("words_before"), "last_word": F.col("last_word") + F.col("words_after"),
+        "n_words": F.col("n_words") + F.col("words_before") + F.col("words_after"),
+    })
+
+
+def _passages(rows: DataFrame) -> DataFrame:
+    """Add the first and last word of the unbroken stretch that each paragraph is in."""
+    text = Window.partitionBy("task", "text_number").orderBy("first_word", F.desc("whole"), "row")
+    passage = Window.partitionBy("task", "text_number", "passage")
+    reached = F.max("last_word").over(text.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        rows.withColumn("opens", F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int"))
+        .withColumn("passage", F.sum("opens").over(text.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumns({"passage_start": F.min("first_word").over(passage), "passage_end": F.max("last_word").over(passage)})
+        .drop("opens", "passage")
+    )
+
+
 def _across_documents(groups: DataFrame) -> DataFrame:
     """Groups that span several documents, and the row of each that stays."""
     several = groups.where(~F.col("first.doc_id").eqNullSafe(F.col("last")))
@@ -156,8 +259,10 @@ def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20)
     a changed word does not hide a near copy. Two paragraphs are linked if the Jaccard similarity
     of their five-word shingles is ``percent`` or more; links are confirmed on
     the full sets and joined into groups. A group counts if it spans several
-    documents. Neighbouring paragraphs of such groups form a passage; passages
-    under ``least_words`` words are common phrases and are left alone.
+    documents. Its paragraphs are then extended word by word while they agree
+    with an earlier copy, and the one that stays while it agrees with a later
+    one. Neighbouring paragraphs of such groups form a passage; passages under
+    ``least_words`` words are common phrases and are left alone.
 
     Returns one row per repeated paragraph: ``doc_id``, ``start`` and ``end``
     (code points, end exclusive), ``n_words``, ``passage_words``, ``group_id``
@@ -200,12 +305,10 @@ def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20)
     members = stored(members, "members")
     groups = _across_documents(members.groupBy("group_id").agg(first, F.max("doc_id").alias("last")))
 
-    passage = Window.partitionBy("task", "text_number", "passage")
+    rows = members.join(groups, "group_id").withColumn("kept", F.col("row") == F.col("first_row")).drop("first_row")
     return (
-        members.join(groups, "group_id")
-        .withColumn("opens", F.coalesce(F.col("first_word") > F.max("last_word").over(before), F.lit(True)).cast("int"))
-        .withColumn("passage", F.sum("opens").over(text.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("passage_words", F.max("last_word").over(passage) - F.min("first_word").over(passage))
+        _passages(_extended(stored(_passages(rows), "passages")))
+        .withColumn("passage_words", F.col("passage_end") - F.col("passage_start"))
         .where(F.col("passage_words") >= least_words)
-        .select("doc_id", "start", "end", "n_words", "passage_words", "group_id", (F.col("row") == F.col("first_row")).alias("kept"))
+        .select("doc_id", "start", "end", "n_words", "passage_words", "group_id", "kept")
     )
