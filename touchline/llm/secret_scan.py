@@ -16,11 +16,15 @@ CANDIDATE = f"(?<!{_KEY_LETTER})(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z]){_KE
 WINDOW = 20
 # Least entropy in bits of some window, by the characters that a string consists of.
 THRESHOLDS = {"^[0-9a-fA-F]+$": 3.0, "^[0-9a-z]+$|^[0-9A-Z]+$": 3.6, "^.*$": 3.8}
+_DATE, _TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2}", "[0-9]{2}[_-]?[0-9]{2}([_-]?[0-9]{2})?"
+_DIGESTS = {"md5": 128, "sha1": 160, "sha224": 224, "sha256": 256, "sha384": 384, "sha512": 512}
+# What may stand before a string without saying anything about it.
+LABEL = f"^({_DATE}([T_-]{_TIME})?[T_-]|(sha|md)[0-9]+-)"
 # Harmless strings of high entropy: UUIDs, dates and times, file digests with their name, paths of words.
 ALLOWED = (
     "[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
-    "[0-9]{4}-[0-9]{2}-[0-9]{2}[T_-].*",
-    "(sha|md)[0-9]+-.*",
+    f"{_DATE}[T_-]{_TIME}([_-]?[0-9]{{1,9}})?(Z|[+-][0-9]{{2}}-?[0-9]{{2}})?",
+    *(f"{name}-([0-9A-Fa-f]{{{bits // 4}}}|{_KEY_LETTER}{{{-(-bits // 6)}}})" for name, bits in _DIGESTS.items()),
     "([A-Z]?[a-z]+|[0-9]{1,4})([/_-]([A-Z]?[a-z]+|[0-9]{1,4}))+",
 )
 
@@ -80,9 +84,13 @@ def highest_entropy(string: str, window: int = WINDOW) -> str:
 
 
 def _entropy_keep(allowed: tuple[str, ...]) -> str:
-    limit = "CASE " + " ".join(f"WHEN {{m}} RLIKE {_quoted(p)} THEN {bits}D" for p, bits in THRESHOLDS.items()) + " END"
-    harmless = f"{{m}} RLIKE {_quoted('^(' + '|'.join(allowed) + ')$')}" if allowed else "false"
-    return f"NOT ({harmless}) AND {highest_entropy('{m}')} >= {limit}"
+    """SQL that keeps strings of high entropy; what follows a date or a digest's name is judged by itself."""
+    limit = "CASE " + " ".join(f"WHEN own RLIKE {_quoted(p)} THEN {bits}D" for p, bits in THRESHOLDS.items()) + " END"
+    high = f"{highest_entropy('own')} >= {limit}"
+    if not allowed:
+        return f"exists(array({{m}}), own -> {high})"
+    harmless = _quoted("^(" + "|".join(allowed) + ")$")
+    return f"NOT {{m}} RLIKE {harmless} AND exists(array(regexp_replace({{m}}, {_quoted(LABEL)}, '')), own -> NOT own RLIKE {harmless} AND {high})"
 
 
 def _found(pattern: str, spans: str) -> Column:
