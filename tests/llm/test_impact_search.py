@@ -37,6 +37,14 @@ def test_odd_vectors(spark):
     assert len(found(df.where("vec_id in (10, 20)"), 10, 5)) == 2
 
 
+def test_repeated_queries_leave_room_for_all_neighbours(spark):
+    """The query's rows score highest with themselves, and more of them lie in a block than it has neighbours."""
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in rng.normal(0, 0.2, 6)]) for i in range(1, 400)] + [(0, [3.0] * 6)] * 9
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    assert found(df, 1000, 5) == sorted(brute_force(rows, 1000, 5))
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_tables(spark, scale):
     df = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], scale, "embeddings.parquet"))

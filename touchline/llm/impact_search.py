@@ -46,18 +46,22 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     rest = np.sqrt(np.cumsum([(s * s).sum(axis=1) for s in reversed(segments)], axis=0))[::-1]
     lengths = np.sqrt((queries * queries).sum(axis=1))
     scores = np.zeros((len(queries), len(vectors)))
-    rank = min(k + 1, len(ids))  # one more, as a query may meet itself
+    rank = min(k, len(ids))
+    own = np.nonzero(query_ids[:, None] == ids)  # a query's own id neither counts nor sets the bound
     for i, segment in enumerate(segments):
         scores += queries @ segment.T
         left = rest[i + 1] if i + 1 < len(segments) else np.zeros(len(ids))
         slack = lengths[:, None] * left * (1 + 1e-9)
-        sure = np.partition(scores - slack, len(ids) - rank, axis=1)[:, len(ids) - rank]
+        least = scores - slack
+        least[own] = -np.inf
+        sure = np.partition(least, len(ids) - rank, axis=1)[:, len(ids) - rank]
         possible = scores + slack >= sure[:, None]
+        possible[own] = False
         if possible.sum() <= 8 * rank * len(queries):
             break
     exact, exact_queries = vectors.astype(np.int64), queries.astype(np.int64)
     for row, query_id in enumerate(query_ids.tolist()):
-        members = np.flatnonzero(possible[row] & (ids != query_id))
+        members = np.flatnonzero(possible[row])
         found = exact[members] @ exact_queries[row]
         for best in np.lexsort((ids[members], -found))[:k].tolist():
             yield query_id, int(ids[members[best]]), int(found[best])
@@ -113,8 +117,8 @@ def nearest_vectors(vectors: DataFrame, every: int = 100, k: int = 5, scale: int
     go to the smaller id. Rows take no part if their id or vector is null, if
     a component is null or not finite, or if scores could pass 2**53, beyond
     which they would not be exact. A shorter vector counts as zero beyond its
-    end. If an id repeats, each of its rows is a candidate, and as queries they
-    share one ranking. An empty table gives no rows.
+    end. If an id repeats, each of its rows is a candidate; as queries, equal rows
+    count once and different vectors share one ranking. An empty table gives no rows.
 
     Queries and candidates travel in blocks of fixed size; each block of
     queries meets each block of candidates once, and only ``k`` rows for each
@@ -135,7 +139,7 @@ def nearest_vectors(vectors: DataFrame, every: int = 100, k: int = 5, scale: int
     # Each candidate block lies in one lane, each query block in all of them.
     candidates = clean.mapInArrow(_blocks(BLOCK), block).withColumn("lane", F.expr(f"pmod(hash(ids), {LANES})"))
     queries = (
-        clean.where(F.col("vec_id") % every == 0)
+        clean.where(F.col("vec_id") % every == 0).distinct()
         .mapInArrow(_blocks(QUERIES), block)
         .toDF("query_ids", "queries", "query_width")
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
