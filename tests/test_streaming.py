@@ -97,3 +97,16 @@ def test_streams_read_tables_stored_as_folders_and_late_documents(spark):
     assert streamed.exceptAll(batch).count() == 0
     assert jobs.stream_staged_events(spark, root).count() == read_table(spark, source, "match_events").count()
     assert jobs.stream_event_type_counts(spark, root).agg(F.sum("events")).first()[0] == read_table(spark, source, "match_events").count()
+
+
+def test_streams_read_a_single_file_with_an_extra_column(spark):
+    """The table is one file among others; a delivered column that nobody declared is kept."""
+    source = read_table(spark, data_dir("odd"), "match_events")
+    root = tempfile.mkdtemp(prefix="raw-")
+    source.withColumn("weather", F.lit("rain")).coalesce(1).write.parquet(f"{root}/written")
+    part = next(f for f in os.listdir(f"{root}/written") if f.endswith(".parquet"))
+    os.rename(f"{root}/written/{part}", f"{root}/match_events.parquet")
+    for _ in range(2):                                       # the second run finds nothing new
+        staged = jobs.stream_staged_events(spark, root)
+        assert staged.count() == source.count() and staged.where("weather = 'rain'").count() == source.count()
+        assert jobs.stream_event_type_counts(spark, root).agg(F.sum("events")).first()[0] == source.count()

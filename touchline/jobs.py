@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import analytics, landing, mapping, quality, reports
+from touchline.plans import analytics, context, landing, mapping, quality, reports
 from touchline.plans.models import MODEL_LAYERS, PARTITIONING, Models
 from touchline.schemas import ENGAGEMENT_TYPES, EVENT_TYPES, PHASE_TYPES, POSITION_GROUPS, RUN_TYPES
 from touchline.sources.layers import latest_version, publish, read_layer, warehouse_of, warehouse_root
+from touchline.session import shared_dir
 from touchline.sources.raw import read_table
 
 
@@ -370,6 +371,40 @@ def partner_mapping_check(spark: SparkSession, root: str) -> DataFrame:
     return mapping.partner_mapping_check(map_partner_match_ids(spark, root))
 
 
+# --- events in context -------------------------------------------------------
+
+def possession_context(spark: SparkSession, root: str) -> DataFrame:
+    """Every player possession with the runs, options and engagements that began during it."""
+    return context.possession_context(read_table(spark, root, "match_events"))
+
+
+def player_on_off_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per team and player: the team's run and engagement rates with the player on the pitch and without."""
+    m = Models(spark, root)
+    chosen = landing.latest_match_documents(m.raw("match_documents"), m.raw("landed_files"))
+    return context.player_on_off_rates(m.stg_match_players, chosen, m.raw("match_events"))
+
+
+def similar_players(spark: SparkSession, root: str) -> DataFrame:
+    """For every player the five players whose season rates are most alike."""
+    from touchline.plans import similar
+
+    shared_dir(spark)  # names the folder for checkpoints
+    return similar.similar_players(Models(spark, root).player_season_metrics)
+
+
+def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
+    """Store clean and quarantined events apart; returns the quarantined rows with the reason for each."""
+    from touchline.plans.quarantine import judge_events
+
+    m, warehouse = Models(spark, root), warehouse_of(spark, root)
+    events = m.raw("match_events")
+    judged = judge_events(events, m.stg_matches)
+    publish(spark, judged.where("reason IS NULL").select(*events.columns), "intermediate", "clean_events", root=warehouse)
+    rejected = publish(spark, judged.where("reason IS NOT NULL"), "checks", "quarantined_events", root=warehouse)
+    return rejected.select("source_file", "match_id", "event_id", "event_type", "reason")
+
+
 # --- builds ------------------------------------------------------------------
 
 def full_refresh_build(spark: SparkSession, root: str) -> DataFrame:
@@ -473,6 +508,6 @@ def player_style_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "Models", "annotations", "analytics", "landing", "mapping",
-    "quality", "reports", "publish", "read_table", "MODEL_LAYERS", "PARTITIONING",
+    "quality", "reports", "context", "publish", "read_table", "shared_dir", "MODEL_LAYERS", "PARTITIONING",
     "ENGAGEMENT_TYPES", "EVENT_TYPES", "PHASE_TYPES", "POSITION_GROUPS", "RUN_TYPES",
 }]

@@ -10,9 +10,11 @@ functions serve continuous runs with a processing-time trigger.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from touchline.plans import marts, staging
 from touchline.schemas import EVENT_COLUMNS, struct_of
@@ -21,11 +23,32 @@ from touchline.sources.layers import read_layer, write_layer, write_version
 RAW_EVENT_SCHEMA = struct_of([("source_file", "string"), *EVENT_COLUMNS])
 
 
+def _columns_of(spark: SparkSession, folder: str, pattern: str) -> StructType:
+    """The declared event columns, then any others that the files delivered so far hold."""
+    landed = spark.read.option("pathGlobFilter", pattern).option("mergeSchema", True)
+    try:
+        found = landed.parquet(folder).schema
+    except AnalysisException:  # nothing has landed yet
+        return RAW_EVENT_SCHEMA
+    known = set(RAW_EVENT_SCHEMA.fieldNames())
+    return StructType([*RAW_EVENT_SCHEMA, *(field for field in found if field.name not in known)])
+
+
 def event_file_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stacked event rows of a Parquet file, or of the files landing in ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(RAW_EVENT_SCHEMA).option("pathGlobFilter", pattern)
+    """Stacked event rows of one Parquet file, or of the files landing in a folder whose names match ``pattern``.
+
+    A file source watches folders only, so a single file is read as the one
+    match in its parent. Columns beyond the declared ones are kept as far as
+    the files present at the start have them.
+    """
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = file.getFileSystem(spark._jsc.hadoopConfiguration())
+    folder = path
+    if files.exists(file) and files.getFileStatus(file).isFile():
+        folder, pattern = file.getParent().toString(), file.getName()
+    reader = spark.readStream.schema(_columns_of(spark, folder, pattern)).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
