@@ -53,6 +53,20 @@ def test_a_failing_rule_skips_the_dependants(spark):
     assert report[("grain", "stg_dynamic_events")] == 1 and report[("unique", "off_ball_runs")] == 1
 
 
+def test_a_failed_build_leaves_the_last_good_tables_current(spark):
+    warehouse, good, bad = (tempfile.mkdtemp(prefix=p) for p in ("wh-", "raw-", "raw-"))
+    write_raw(spark, good, dirty=False)
+    write_raw(spark, bad, dirty=True)
+    build.full_refresh_build(spark, good, warehouse)
+    first = read_layer(spark, warehouse, "staging", "stg_dynamic_events")
+    build.full_refresh_build(spark, bad, warehouse)
+    build.quality_report_of_build(spark, bad, warehouse)
+    assert read_layer(spark, warehouse, "staging", "stg_dynamic_events").count() == 8
+    for _ in range(3):
+        build.full_refresh_build(spark, good, warehouse)
+    assert first.count() == 8                                 # still readable after later builds
+
+
 def test_update_run_reports_files_to_land_then_builds(spark):
     from touchline import jobs
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.plans import analytics, context, landing, mapping, quality, reports
 from touchline.plans.models import MODEL_LAYERS, PARTITIONING, Models
 from touchline.schemas import ENGAGEMENT_TYPES, EVENT_TYPES, PHASE_TYPES, POSITION_GROUPS, RUN_TYPES
-from touchline.sources.layers import latest_version, publish, read_layer, warehouse_of, warehouse_root
+from touchline.sources.layers import publish, read_latest, read_layer, warehouse_of, warehouse_root
 from touchline.session import shared_dir
 from touchline.sources.raw import read_table
 
@@ -414,11 +414,11 @@ def full_refresh_build(spark: SparkSession, root: str) -> DataFrame:
     return build.full_refresh_build(spark, root, warehouse_of(spark, root))
 
 
-def update_run(spark: SparkSession, root: str) -> DataFrame:
-    """List the files still to land, then rebuild every layer in full."""
+def update_run(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
+    """Take in the raw files that arrived in ``landing``, then rebuild every layer in full."""
     from touchline.plans import build
 
-    return build.update_run(spark, root, warehouse_of(spark, root))
+    return build.update_run(spark, root, warehouse_of(spark, root), landing=landing)
 
 
 # --- streams -----------------------------------------------------------------
@@ -449,7 +449,7 @@ def stream_event_type_counts(spark: SparkSession, root: str) -> DataFrame:
     home = _stream_home(spark, "event_type_counts", root)
     events = event_file_stream(spark, f"{root.rstrip('/')}/match_events.parquet")
     run_event_type_counts(events, f"{home}/table", f"{home}/checkpoint").awaitTermination()
-    return spark.read.parquet(latest_version(spark, f"{home}/table"))
+    return read_latest(spark, f"{home}/table")
 
 
 def stream_player_match_metrics(spark: SparkSession, root: str) -> DataFrame:

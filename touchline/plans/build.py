@@ -16,22 +16,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.shaping import union_all
-from touchline.plans import intermediate, landing, marts, quality, staging
+from touchline.plans import intake, intermediate, marts, quality, staging
+from touchline.plans import landing as landing_plan
 from touchline.plans.models import MODEL_LAYERS, PARTITIONING
-from touchline.sources.layers import publish
+from touchline.sources.batches import Batches
+from touchline.sources.layers import accept, publish, warehouse_root, write_candidate
 from touchline.sources.provenance import build_timestamp
 from touchline.sources.raw import read_table
 
 Stored = dict[str, DataFrame]
+Raw = Callable[[str], DataFrame]
 
 TYPED_EVENTS = ["off_ball_runs", "passing_options", "on_ball_engagements"]
 
-# Each model with the stored models it reads and how it is built from them.
-BUILD_GRAPH: list[tuple[str, list[str], Callable[[SparkSession, str, Stored, Column], DataFrame]]] = [
-    ("stg_matches", [], lambda s, r, m, t: staging.stg_matches(read_table(s, r, "match_documents"), t)),
-    ("stg_match_players", [], lambda s, r, m, t: staging.stg_match_players(read_table(s, r, "match_documents"), t)),
-    ("stg_dynamic_events", [], lambda s, r, m, t: staging.stg_dynamic_events(read_table(s, r, "match_events"), t)),
-    ("stg_phases_of_play", [], lambda s, r, m, t: staging.stg_phases_of_play(read_table(s, r, "phase_events"), t)),
+# Each model with the stored models it reads and how it is built from them and the raw tables.
+BUILD_GRAPH: list[tuple[str, list[str], Callable[[SparkSession, Raw, Stored, Column], DataFrame]]] = [
+    ("stg_matches", [], lambda s, r, m, t: staging.stg_matches(r("match_documents"), t)),
+    ("stg_match_players", [], lambda s, r, m, t: staging.stg_match_players(r("match_documents"), t)),
+    ("stg_dynamic_events", [], lambda s, r, m, t: staging.stg_dynamic_events(r("match_events"), t)),
+    ("stg_phases_of_play", [], lambda s, r, m, t: staging.stg_phases_of_play(r("phase_events"), t)),
     ("player_matches", ["stg_match_players", "stg_matches"],
      lambda s, r, m, t: intermediate.player_matches(m["stg_match_players"], intermediate.match_teams(m["stg_matches"]))),
     ("off_ball_runs", ["stg_dynamic_events"], lambda s, r, m, t: intermediate.off_ball_runs(m["stg_dynamic_events"])),
@@ -51,15 +54,24 @@ BUILD_GRAPH: list[tuple[str, list[str], Callable[[SparkSession, str, Stored, Col
 ]
 
 
+def _raw_tables(spark: SparkSession, root: str, tables: Stored | None = None) -> Raw:
+    return lambda name: tables[name] if tables and name in tables else read_table(spark, root, name)
+
+
 def build_layers(
     spark: SparkSession, root: str, warehouse: str | None = None, loaded_at: Column | None = None,
-    stop_on_failure: bool = True,
+    stop_on_failure: bool = True, tables: Stored | None = None,
 ) -> tuple[list[tuple], Stored]:
-    """Write every model in dependency order; returns status rows and the stored tables."""
+    """Write every model in dependency order; returns status rows and the stored tables.
+
+    The tables become current together, once every rule has held. A build with
+    a failure leaves the tables of the last good one in place.
+    """
     loaded = loaded_at if loaded_at is not None else build_timestamp()
+    raw = _raw_tables(spark, root, tables)
     stored: Stored = {}
     state: dict[str, str] = {}
-    rows = []
+    rows, written = [], []
     for step, (name, deps, build) in enumerate(BUILD_GRAPH, start=1):
         layer = MODEL_LAYERS[name]
         blocked = [d for d in deps if state.get(d) != "success"] if stop_on_failure else []
@@ -67,8 +79,9 @@ def build_layers(
             state[name] = "skipped"
             rows.append((step, layer, name, "skipped", None, None, "upstream: " + ", ".join(blocked)))
             continue
-        stored[name] = publish(spark, build(spark, root, stored, loaded), layer, name,
-                               PARTITIONING.get(name, ()), root=warehouse)
+        stored[name], version = write_candidate(spark, build(spark, raw, stored, loaded), layer, name,
+                                                PARTITIONING.get(name, ()), warehouse)
+        written.append(version)
         rules = quality.rule_counts(name, stored)
         failed = [
             f"{r['rule_type']}({r['column_name']})={r['failures']}"
@@ -76,6 +89,8 @@ def build_layers(
         ]
         state[name] = "failed rules" if failed else "success"
         rows.append((step, layer, name, state[name], stored[name].count(), len(failed), "; ".join(failed) or None))
+    if all(outcome == "success" for outcome in state.values()) or not stop_on_failure:
+        accept(spark, written)
     return rows, stored
 
 
@@ -84,15 +99,18 @@ STATUS_SCHEMA = "step int, layer string, model string, status string, rows bigin
 
 def full_refresh_build(
     spark: SparkSession, root: str, warehouse: str | None = None, loaded_at: Column | None = None,
-    stop_on_failure: bool = True,
+    stop_on_failure: bool = True, tables: Stored | None = None,
 ) -> DataFrame:
     """Rebuild every layer from the raw tables under ``root``; returns one status row per model.
 
-    ``status`` is ``success``, ``failed rules`` (the model was written but a
-    rule failed) or ``skipped`` (an upstream model failed). With
-    ``stop_on_failure`` false, failures are reported but dependants still build.
+    ``tables`` gives raw tables that lie elsewhere, by name.
+
+    ``status`` is ``success``, ``failed rules`` or ``skipped`` (an upstream
+    model failed); with either of these no table of the build becomes current.
+    With ``stop_on_failure`` false, failures are reported but everything builds
+    and counts.
     """
-    rows, _ = build_layers(spark, root, warehouse, loaded_at, stop_on_failure)
+    rows, _ = build_layers(spark, root, warehouse, loaded_at, stop_on_failure, tables)
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
@@ -100,15 +118,20 @@ def quality_report_of_build(spark: SparkSession, root: str, warehouse: str | Non
     """Write each layer, evaluate its rules on the stored tables, and report every declared rule.
 
     All layers are written, so that every rule gets its count. The outcome of
-    each layer is stored as the table ``build_status`` of the layer ``checks``;
-    a build with a failed layer is not fit for use. Models of a layer that do
-    not read each other are written at the same time.
+    each layer is stored as the table ``build_status`` of the layer ``checks``.
+    If any rule fails, the build has failed and none of its tables becomes
+    current. Models of a layer that do not read each other are written at the
+    same time.
     """
-    loaded, stored, report, outcome = build_timestamp(), {}, [], []
+    loaded, stored, report, outcome, versions = build_timestamp(), {}, [], [], []
+    raw = _raw_tables(spark, root)
 
     def write(model: tuple) -> DataFrame:
         name, _, build = model
-        return publish(spark, build(spark, root, stored, loaded), MODEL_LAYERS[name], name, PARTITIONING.get(name, ()), warehouse)
+        table, version = write_candidate(spark, build(spark, raw, stored, loaded), MODEL_LAYERS[name], name,
+                                         PARTITIONING.get(name, ()), warehouse)
+        versions.append(version)
+        return table
 
     for layer in dict.fromkeys(MODEL_LAYERS.values()):
         waiting = [model for model in BUILD_GRAPH if MODEL_LAYERS[model[0]] == layer]
@@ -123,21 +146,29 @@ def quality_report_of_build(spark: SparkSession, root: str, warehouse: str | Non
         report += found
         failed = sum(not r.passed for r in found)
         outcome.append((layer, "failed" if failed else "success", failed))
+    if not any(failed for *_, failed in outcome):
+        accept(spark, versions)
     status = spark.createDataFrame(outcome, "layer string, status string, failed_rules int")
     publish(spark, status, "checks", "build_status", root=warehouse)
     return spark.createDataFrame(report, rules.schema)
 
 
-def update_run(spark: SparkSession, root: str, warehouse: str | None = None, force: bool = False) -> DataFrame:
-    """Plan the landing of newly indexed files, then rebuild every layer in full.
+def update_run(
+    spark: SparkSession, root: str, warehouse: str | None = None, force: bool = False, landing: str | None = None
+) -> DataFrame:
+    """Take in the raw files that arrived, then rebuild every layer in full.
 
-    The files to fetch are listed from the index and the landing listing
-    (fetching itself belongs to the transfer tool); the rebuild then brings
-    every landed match into every mart. The first status row reports the
-    number of files still to land.
+    With a ``landing`` folder, match documents and event files in it that were
+    not taken in before are, each once, and the build reads all taken in so
+    far; else it reads the raw tables under ``root``. The first status rows
+    report the files still to fetch, by the index and the landing listing
+    (fetching itself belongs to the transfer tool), and those taken in.
     """
-    pending = landing.pending_files(read_table(spark, root, "match_index"), read_table(spark, root, "landed_files"), force)
-    to_land = pending.count()
-    build = full_refresh_build(spark, root, warehouse)
-    land = spark.createDataFrame([(0, "landing", "pending_files", "planned", to_land, 0, None)], STATUS_SCHEMA)
-    return land.unionByName(build)
+    pending = landing_plan.pending_files(read_table(spark, root, "match_index"), read_table(spark, root, "landed_files"), force)
+    steps, tables = [(0, "landing", "pending_files", "planned", pending.count(), 0, None)], None
+    if landing:
+        store = Batches(spark, f"{warehouse or warehouse_root(spark)}/taken_in")
+        steps.append((0, "landing", "new_files", "taken in", intake.take_in_files(spark, landing, store), 0, None))
+        tables = intake.taken_tables(spark, store)
+    build = full_refresh_build(spark, root, warehouse, tables=tables)
+    return spark.createDataFrame(steps, STATUS_SCHEMA).unionByName(build)

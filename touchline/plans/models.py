@@ -7,6 +7,7 @@ plans are lazy: nothing runs until a job writes or collects.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,15 +18,20 @@ from touchline.sources.raw import read_table
 
 
 class Models:
-    """The staging, intermediate and mart models over raw tables under ``root``."""
+    """The staging, intermediate and mart models over raw tables under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, loaded_at: Column | None = None):
+    ``tables`` gives raw tables that lie elsewhere, by name.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, loaded_at: Column | None = None,
+                 tables: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.tables = tables or {}
         self.loaded_at = loaded_at if loaded_at is not None else build_timestamp()
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.root, name)
 
     # staging
     @cached_property

@@ -40,9 +40,11 @@ def warehouse_of(spark: SparkSession, raw_root: str) -> str:
     return f"{warehouse_root(spark)}/{hashlib.sha1(raw_root.rstrip('/').encode()).hexdigest()[:12]}"
 
 
-# Versions that this process wrote, by table; it removes its own older ones.
+# Versions that this process wrote, by table. It removes its own older ones: at once if
+# nobody was given them to read, else when the driver ends.
 _WRITTEN: dict[str, list[str]] = defaultdict(list)
 _KEPT = 2
+_IN_USE: set[str] = set()
 
 
 def _folder(spark: SparkSession, path: str):
@@ -50,9 +52,10 @@ def _folder(spark: SparkSession, path: str):
     return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = (), candidate: bool = False) -> str:
     """Write ``df`` as the newest version of the table at ``path``; returns the version's folder.
 
+    A candidate becomes the current version only when it is accepted.
     Folders are named by a copy of the partition columns, as a folder name
     cannot tell an empty text from a null. The columns themselves stay in the
     files.
@@ -62,18 +65,33 @@ def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer = df.withColumns(folders).write.option("compression", "zstd") if folders else df.write.option("compression", "zstd")
     if folders:
         writer = writer.partitionBy(*folders)
+    if candidate:
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     writer.parquet(version)
     written = _WRITTEN[path]
     written.append(version)
     while len(written) > _KEPT:
-        old, files = _folder(df.sparkSession, written.pop(0))
-        files.delete(old, True)
+        version_before = written.pop(0)
+        old, files = _folder(df.sparkSession, version_before)
+        if version_before.rsplit("/", 1)[-1] in _IN_USE:
+            files.deleteOnExit(old)
+        else:
+            files.delete(old, True)
     return version
 
 
+def accept(spark: SparkSession, versions: Sequence[str]) -> None:
+    """Make candidates the current versions of their tables."""
+    for version in versions:
+        mark, files = _folder(spark, f"{version}/_SUCCESS")
+        files.create(mark, True).close()
+
+
 def latest_version(spark: SparkSession, path: str) -> str:
     """The newest complete version of the table at ``path``."""
     folder, files = _folder(spark, path)
+    if not files.exists(folder):
+        raise FileNotFoundError(f"nothing stored under {path}")
     versions = sorted((str(f.getPath()) for f in files.listStatus(folder) if f.isDirectory()), reverse=True)
     for version in versions:
         if files.exists(_folder(spark, f"{version}/_SUCCESS")[0]):
@@ -81,7 +99,9 @@ def latest_version(spark: SparkSession, path: str) -> str:
     raise FileNotFoundError(f"no complete version under {path}")
 
 
-def _read(spark: SparkSession, version: str, schema) -> DataFrame:
+def _read(spark: SparkSession, version: str, schema, keep: bool = True) -> DataFrame:
+    if keep:
+        _IN_USE.add(version.rsplit("/", 1)[-1])
     if schema is None:
         df = spark.read.parquet(version)
         return df.select(*[f"`{c}`" for c in df.columns if not c.startswith("_by_")])
@@ -93,9 +113,19 @@ def write_layer(df: DataFrame, root: str, layer: str, name: str, partition_by: S
     return write_version(df, layer_path(root, layer, name), partition_by)
 
 
-def read_layer(spark: SparkSession, root: str, layer: str, name: str, schema=None) -> DataFrame:
-    """Scan a stored model; with a schema, columns come back in its order."""
-    return _read(spark, latest_version(spark, layer_path(root, layer, name)), schema)
+def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The current version of the table at ``path``."""
+    return _read(spark, latest_version(spark, path), schema)
+
+
+def read_layer(spark: SparkSession, root: str, layer: str, name: str, schema=None, keep: bool = True) -> DataFrame:
+    """Scan a stored model; with a schema, columns come back in its order.
+
+    The version stays readable until the driver ends, however often the model
+    is written again. Long-running jobs that read a model once between two
+    writes can pass ``keep=False``.
+    """
+    return _read(spark, latest_version(spark, layer_path(root, layer, name)), schema, keep)
 
 
 def publish(
@@ -110,3 +140,12 @@ def publish(
     root = root or warehouse_root(spark)
     schema = df.schema
     return _read(spark, write_layer(df, root, layer, name, partition_by), schema)
+
+
+def write_candidate(
+    spark: SparkSession, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (), root: str | None = None
+) -> tuple[DataFrame, str]:
+    """Write a model without making it current; returns what was written and its folder, to be accepted."""
+    schema = df.schema
+    version = write_version(df, layer_path(root or warehouse_root(spark), layer, name), partition_by, candidate=True)
+    return _read(spark, version, schema), version

@@ -111,7 +111,7 @@ def run_event_type_counts(
 
 def refresh_player_match_metrics(spark: SparkSession, spine_source, warehouse: str) -> None:
     """Rebuild the player mart from the stored measures and the documents that are there now."""
-    measures = read_layer(spark, warehouse, "intermediate", "player_event_measures")
+    measures = read_layer(spark, warehouse, "intermediate", "player_event_measures", keep=False)
     player_matches, stg_matches = spine_source()
     mart = marts.player_match_metrics_from_measures(player_matches, stg_matches, measures)
     write_layer(mart, warehouse, "marts", "player_match_metrics")
