@@ -109,8 +109,8 @@ def _cut(path: str, window: int, keep_ids: bool):
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part, rows = batch.slice(first, 1000), []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    ids = encoder.encode(text.as_py() or "") + end
+                for doc_id, found in zip(part.column(0).to_pylist(), encoder.encode_all(part.column(1))):
+                    ids = found.tobytes() + end
                     total = len(ids) // 4
                     for start in range(0, total, window):
                         piece = ids[4 * start : 4 * (start + window)]

@@ -14,9 +14,10 @@ from touchline.llm.personal_data import find_personal_data
 from touchline.llm.personal_data import span_text as personal_text
 from touchline.llm.repeated_passages import repeated_passages
 from touchline.llm.secret_scan import find_secrets, span_text
-from touchline.llm.storage import read_table
+from touchline.llm.storage import fresh_folder, read_table
 from touchline.llm.text_codec import encode_and_decode
 from touchline.llm.token_counts import count_tokens
+from touchline.llm.token_files import token_file_index, write_token_files
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -77,3 +78,8 @@ def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
 def passages_repeated_across_documents(spark: SparkSession, root: str) -> DataFrame:
     """Passages that stand in several documents, and which copy stays."""
     return repeated_passages(read_table(spark, root, "documents"))
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's ids lie in the written token files, with their checksum."""
+    return token_file_index(write_token_files(read_table(spark, root, "documents"), fresh_folder(spark, "token-files")))

@@ -17,10 +17,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     driver's JVM ends.
     """
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    schema = df.schema
+    path, schema = fresh_folder(spark, name), df.schema
     df.write.parquet(path)
-    _delete_on_exit(spark, path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -32,3 +30,10 @@ def _delete_on_exit(spark: SparkSession, path: str) -> None:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The raw table ``name`` under ``root``."""
     return spark.read.parquet(f"{root}/{name}.parquet")
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new path in the shared folder; what is written there goes when the driver's JVM ends."""
+    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    _delete_on_exit(spark, path)
+    return path

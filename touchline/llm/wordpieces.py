@@ -10,10 +10,14 @@ from __future__ import annotations
 
 import os
 import re
+import struct
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
+from touchline.llm.piece_stream import SPACE, VISIBLE, WHITE, encode_column, stretches
 from touchline.llm.tree_concatenation import LEAF, encode_long_word
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -63,6 +67,21 @@ _PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 _TAIL = b".,!?;:"
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@lru_cache(maxsize=1)
+def _spelling() -> dict[int, str]:
+    return dict(enumerate(byte_letters()))
+
+
+def spell(piece: bytes) -> str:
+    """Bytes as the characters that stand for them in byte-level vocabularies."""
+    return piece.decode("latin-1").translate(_spelling())
+
+
 @lru_cache(maxsize=1)
 def byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
@@ -85,17 +104,15 @@ class WordEncoder:
         self.tokenizer = load_tokenizer(path)
         self.words = PieceCache(self._word)
         self.cores = PieceCache(self._core, CACHE_ENTRIES // 2)
+        self.spaced = PieceCache(self._spaced, CACHE_ENTRIES // 2)
 
     def _library(self, piece: bytes) -> bytes:
-        ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return id_bytes(self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids)
 
     def _core(self, core: bytes) -> bytes:
         text = core.decode()
         if len(core) <= CACHED_BYTES and _PLAIN_WORD.fullmatch(text):
-            letters = byte_letters()
-            spelled = text if core.isascii() else "".join(letters[b] for b in core)
-            return np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+            return id_bytes([t.id for t in self.tokenizer.model.tokenize(text if core.isascii() else spell(core))])
         return self._library(core)
 
     def _word(self, word: bytes) -> bytes:
@@ -121,8 +138,45 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, self.pieces(text)))
 
+    def _spaced(self, piece: bytes) -> bytes:
+        """A piece with the white space around it, as cut from a column."""
+        words = (piece if b"<|" in piece else piece.lower()).split()
+        return b"".join(self._word(w) if len(w) > LEAF else self._core(w) for w in words)
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text of a column, in order."""
+        for _, part in stretches(texts):
+            ids, begins = encode_column(part, self.spaced.__getitem__, WHITE, ~WHITE)
+            yield from (ids[a:b] for a, b in zip(begins.tolist(), begins[1:].tolist()))
+
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
     """The worker's encoder for a vocabulary file, kept between tasks."""
     return WordEncoder(path)
+
+
+class ByteEncoder:
+    """Ids of the byte-level vocabulary for whole columns of text."""
+
+    def __init__(self, path: str):
+        self.tokenizer = load_tokenizer(path)
+        self.pieces = PieceCache(self._piece)
+
+    def _piece(self, piece: bytes) -> bytes:
+        text = piece.decode()
+        if len(piece) <= CACHED_BYTES and text[0] == " " and text[1:].isalpha():
+            return id_bytes([t.id for t in self.tokenizer.model.tokenize(spell(piece))])
+        return id_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text of a column, in order."""
+        for _, part in stretches(texts):
+            ids, begins = encode_column(part, self.pieces.__getitem__, SPACE, VISIBLE)
+            yield from (ids[a:b] for a, b in zip(begins.tolist(), begins[1:].tolist()))
+
+
+@lru_cache(maxsize=2)
+def byte_encoder(path: str) -> ByteEncoder:
+    """The worker's encoder for a byte-level vocabulary file, kept between tasks."""
+    return ByteEncoder(path)
