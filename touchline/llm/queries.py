@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.exact_duplicates import exact_duplicates
+from touchline.llm.hard_negatives import hard_negatives
 from touchline.llm.impact_search import nearest_vectors
 from touchline.llm.language_id import identify, train
 from touchline.llm.near_duplicates import near_duplicates
 from touchline.llm.packing import pack
 from touchline.llm.personal_data import find_personal_data
 from touchline.llm.personal_data import span_text as personal_text
+from touchline.llm.phrases import collocations
 from touchline.llm.repeated_passages import repeated_passages
 from touchline.llm.secret_scan import find_secrets, span_text
 from touchline.llm.storage import fresh_folder, read_table
@@ -83,3 +85,14 @@ def passages_repeated_across_documents(spark: SparkSession, root: str) -> DataFr
 def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     """Where each document's ids lie in the written token files, with their checksum."""
     return token_file_index(write_token_files(read_table(spark, root, "documents"), fresh_folder(spark, "token-files")))
+
+
+def hard_negative_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, with a seventh of all labels moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read_table(spark, root, "embeddings").withColumn("label", moved))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best."""
+    return collocations(read_table(spark, root, "documents"))
