@@ -7,6 +7,10 @@ phrases around them. If a phrase of the border turns out frequent, longer ones
 around it may be missing, so a further pass counts those, until the border
 holds nothing frequent. The sample thus decides how many passes are needed and
 never what is found.
+
+Most of the border is rare. Before it is counted, all of it is thrown into a
+fixed number of buckets; phrases of a bucket with too few occurrences in all are
+surely rare and need no count of their own.
 """
 
 from __future__ import annotations
@@ -28,7 +32,9 @@ MOST_WORDS = 5
 MIN_COUNT = 100
 SAMPLE = 0.05
 # Bytes of text whose phrases are counted together before they are shuffled.
-TEXT = 16 << 20
+TEXT = 4 << 20
+# Buckets of the rough count, and how many of them travel together.
+BUCKETS, CHUNK = 1 << 23, 1 << 17
 # Slots of the filter of proposed phrases, each a bit to broadcast.
 SLOTS = 1 << 20, 1 << 28
 
@@ -69,59 +75,96 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, np.searchsorted(np.flatnonzero(_BREAKS[data]), starts) + rows, rows
 
 
-def count_in(texts: pa.Array, langs: pa.Array, known: KeyFilter | None, before: KeyFilter | None, first: bool) -> Iterator[tuple]:
-    """``(size, prefix, last, word, n)`` arrays of the phrases of one stretch of text.
+def phrases_in(texts: pa.Array, langs: pa.Array, known: KeyFilter | None, before: KeyFilter | None) -> Iterator[tuple]:
+    """The phrases of one stretch of text by size: ``(size, prefix, last, word, phrase)``, a row for each occurrence.
 
-    Without ``known`` all phrases count; else those whose first and last words
-    are known as phrases, unless that was so ``before``. Only the ``first``
-    pass counts single words, and all words of a language as size 0.
+    Without ``known`` these are all phrases; else those whose first and last
+    words are known as phrases. After a pass with the filter ``before``, those
+    that it chose are left out, and single words. Size 0 are all words of each language.
     """
     words, pieces, rows = split_words(texts)
     if not len(words):
         return
     numbered, language = words.dictionary_encode(), pc.fill_null(langs, "und").dictionary_encode()
-    names = language.dictionary.to_pylist()
     last = _numbers(numbered.dictionary.to_pylist())[numbered.indices.to_numpy()]
-    prefix = _numbers(names)[language.indices.to_numpy()[rows]]
-    if first:
-        totals = np.bincount(language.indices.to_numpy()[rows], minlength=len(names))
-        yield 0, np.zeros(len(names), np.int64), _numbers(names), pa.array(names), totals
-    phrase, fits, old = joined(prefix, last), np.ones(len(last), bool), np.zeros(len(last), bool)
-    for size in range(1, MOST_WORDS + 1):
-        if size > 1:
-            # Phrase i of the size before, and the one that starts a word later, make up the longer phrase i.
-            test = np.ones(len(phrase), bool) if known is None else known.has(phrase) & fits
-            was = np.zeros(len(phrase), bool) if before is None else before.has(phrase) & fits
-            prefix, shift = phrase[:-1], size - 1
-            fits = test[:-1] & test[1:] & (pieces[shift:] == pieces[: len(pieces) - shift])
-            old = was[:-1] & was[1:]
-            phrase = joined(prefix, last[shift:])
-        if size > 1 or first:
-            chosen = np.flatnonzero(fits & ~old)
-            _, at, n = np.unique(phrase[chosen], return_index=True, return_counts=True)
-            at = chosen[at]
-            text = words.take(pa.array(at)).cast(pa.large_string()).cast(pa.string()) if size == 1 else pa.nulls(len(at), pa.string())
-            yield size, prefix[at], last[at + size - 1], text, n
-        if len(phrase) < 2:
-            return
-
-
-def _count(docs: DataFrame, known: bytes | None, before: bytes | None, first: bool) -> DataFrame:
-    """Exact counts of the phrases of all documents that ``count_in`` chooses."""
-    share = docs.sparkSession.sparkContext.broadcast((known, before))
+    prefix = _numbers(language.dictionary.to_pylist())[language.indices.to_numpy()[rows]]
+    phrase, shift = joined(prefix, last), 0
+    if before is None:
+        yield 0, np.zeros(len(rows), np.int64), prefix, language.dictionary.take(language.indices.take(pa.array(rows))), prefix
+        yield 1, prefix, last, words, phrase
+    fits = np.ones(len(last), bool)
+    while shift < MOST_WORDS - 1 and len(phrase) > 1:
+        # Phrase i of the size before, and the one that starts a word later, make up the longer phrase i.
+        test = fits if known is None else known.has(phrase) & fits
+        was = np.zeros(len(phrase), bool) if before is None else before.has(phrase) & fits
+        prefix, shift = phrase[:-1], shift + 1
+        fits = test[:-1] & test[1:] & (pieces[shift:] == pieces[: len(pieces) - shift])
+        phrase = joined(prefix, last[shift:])
+        chosen = np.flatnonzero(fits & ~(was[:-1] & was[1:]))
+        yield shift + 1, prefix[chosen], last[shift:][chosen], None, phrase[chosen]
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    for batch in _gathered(batches):
+        for start, texts in stretches(batch.column(0), TEXT):
+            yield texts, batch.column(1).slice(start, len(texts))
+
+
+def _count(docs: DataFrame, known: bytes | None, before: bytes | None = None, heavy: bytes | None = None) -> DataFrame:
+    """Exact counts of the phrases that ``phrases_in`` chooses in all documents, light buckets left out."""
+    share = docs.sparkSession.sparkContext.broadcast((known, before, heavy))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = [KeyFilter(bits) if bits is not None else None for bits in share.value]
-        for batch in _gathered(batches):
-            for start, texts in stretches(batch.column(0), TEXT):
-                for size, prefix, last, word, n in count_in(texts, batch.column(1).slice(start, len(texts)), *filters, first):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(n), size, np.int32)), pa.array(prefix), pa.array(last), word, pa.array(n, pa.int64())],
-                        [*_KEY, "n"])
+        known, before, heavy = (KeyFilter(bits) if bits is not None else None for bits in share.value)
+        for texts, langs in _stretches(batches):
+            for size, prefix, last, word, phrase in phrases_in(texts, langs, known, before):
+                chosen = np.flatnonzero(heavy.has(phrase)) if heavy and size else np.arange(len(phrase))
+                _, at, n = np.unique(phrase[chosen], return_index=True, return_counts=True)
+                at = chosen[at]
+                text = pa.nulls(len(at), pa.string()) if word is None else word.take(pa.array(at)).cast(pa.large_string()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(n), size, np.int32)), pa.array(prefix[at]), pa.array(last[at]), text, pa.array(n, pa.int64())],
+                    [*_KEY, "n"])
 
     return docs.mapInArrow(run, _COUNTS).groupBy(*_KEY).agg(F.sum("n").alias("n"))
 
 
+def _heavy_buckets(docs: DataFrame, known: bytes, min_count: int) -> bytes:
+    """A filter of the buckets whose phrases occur ``min_count`` times or more taken together."""
+    share, small = docs.sparkSession.sparkContext.broadcast(known), np.min_scalar_type(min_count)
+
+    def throw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, totals = KeyFilter(share.value), np.zeros(BUCKETS, np.int64)
+        for texts, langs in _stretches(batches):
+            for size, *_, phrase in phrases_in(texts, langs, known, None):
+                if size:
+                    buckets, n = np.unique(phrase & (BUCKETS - 1), return_counts=True)
+                    totals[buckets] += n
+        rough = np.minimum(totals, min_count).astype(small)
+        for chunk in np.flatnonzero(rough.reshape(-1, CHUNK).any(axis=1)).tolist():
+            part = rough[chunk * CHUNK : (chunk + 1) * CHUNK].tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([part], pa.binary())], ["chunk", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, totals = None, None
+        for chunk, counts in ((c.as_py(), n.as_buffer()) for batch in batches for c, n in zip(*batch.columns)):
+            if chunk != at:
+                if at is not None:
+                    yield bits(at, totals)
+                at, totals = chunk, np.zeros(CHUNK, np.int64)
+            totals += np.frombuffer(counts, small)
+        if at is not None:
+            yield bits(at, totals)
+
+    def bits(chunk: int, totals: np.ndarray) -> pa.RecordBatch:
+        packed = np.packbits(totals >= min_count, bitorder="little").tobytes()
+        return pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([packed], pa.binary())], ["chunk", "bits"])
+
+    thrown = docs.mapInArrow(throw, "chunk int, counts binary").repartition("chunk").sortWithinPartitions("chunk")
+    found = {r["chunk"]: bytes(r["bits"]) for r in thrown.mapInArrow(add, "chunk int, bits binary").collect()}
+    return b"".join(found.get(chunk, bytes(CHUNK // 8)) for chunk in range(BUCKETS // CHUNK))
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches put together up to a stretch of text, so that more repeats meet before the shuffle."""
     held, size = [], 0
@@ -162,16 +205,18 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample: float
     docs = docs.select(F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     chosen = docs.where(F.expr(f"pmod(xxhash64(text, lang), 10000) < {int(10000 * sample)}"))
     least = max(2, int(min_count * sample / 2))
-    proposed = stored(_with_number(_count(chosen, None, None, True).where(f"size > 0 AND n >= {least}")), "proposed").select("phrase")
-    found, before, first = None, None, True
+    proposed = stored(_with_number(_count(chosen, None).where(f"size > 0 AND n >= {least}")), "proposed").select("phrase")
+    known, before, found = _filter_of(proposed), None, None
+    heavy = _heavy_buckets(docs, known, min_count)
     while True:
-        known = _filter_of(proposed)
-        fresh = stored(_with_number(_count(docs, known, before, first).where(f"size = 0 OR n >= {min_count}")), "counted")
+        fresh = stored(_with_number(_count(docs, known, before, heavy).where(f"size = 0 OR n >= {min_count}")), "counted")
         found = fresh if found is None else found.unionByName(fresh)
         missed = _missing(fresh, known)
         if missed.isEmpty():
             return _spelled(found)
-        proposed, before, first = proposed.unionByName(missed).distinct(), known, False
+        proposed = proposed.unionByName(missed).distinct()
+        # Buckets were filled by the first filter only, so later passes count all they choose.
+        known, before, heavy = _filter_of(proposed), known, None
 
 
 def _missing(found: DataFrame, known: bytes) -> DataFrame:
