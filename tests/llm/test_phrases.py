@@ -48,10 +48,12 @@ def corpus(n=1500, seed=5):
     return rows + [(None, "en"), ("", None), ("  . ,", "fr"), ("only words", "it")] + [("same row again", "en")] * 40
 
 
-@pytest.mark.parametrize("sample,stretch,top", [(0.05, 1 << 24, 2000), (0.0, 3000, 10), (1.0, 1 << 24, 2000)])
-def test_collocations_equal_counting_all_phrases(spark, monkeypatch, sample, stretch, top):
-    """Whatever the sample proposes: nothing, some or everything."""
+@pytest.mark.parametrize("sample,stretch,top,slots", [
+    (0.05, 1 << 24, 2000, 1 << 20), (0.0, 3000, 10, 1 << 20), (1.0, 1 << 24, 2000, 1 << 20), (0.02, 1 << 24, 2000, 1 << 8)])
+def test_collocations_equal_counting_all_phrases(spark, monkeypatch, sample, stretch, top, slots):
+    """Whatever the sample proposes: nothing, some or everything; the smallest filter lets many others through."""
     monkeypatch.setattr(phrases, "TEXT", stretch)
+    monkeypatch.setattr(phrases, "SLOTS", (slots, slots))
     rows = corpus()
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "text string, lang string, n int, phrase string").repartition(3)
     got = collocations(docs, top=top, min_count=12, sample=sample)

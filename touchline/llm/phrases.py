@@ -3,10 +3,11 @@
 A sample of the documents proposes frequent phrases. One pass over all
 documents then counts exactly every phrase whose first and whose last words are
 both proposed: the proposals themselves and their negative border, the shortest
-phrases around them. If a phrase of the border turns out frequent, longer ones
-around it may be missing, so a further pass counts those, until the border
-holds nothing frequent. The sample thus decides how many passes are needed and
-never what is found.
+phrases around them. If a phrase of the border turns out frequent, longer ones around it
+may be missing, so a further pass counts every phrase that holds one of these.
+That closes the border: the shortest part of a frequent phrase that was not
+proposed has proposed first and last words, so the first pass found it. The
+sample thus decides how much is left to the second pass, never what is found.
 
 Most of the border is rare. Before it is counted, all of it is thrown into a
 fixed number of buckets; phrases of a bucket with too few occurrences in all are
@@ -75,12 +76,12 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, np.searchsorted(np.flatnonzero(_BREAKS[data]), starts) + rows, rows
 
 
-def phrases_in(texts: pa.Array, langs: pa.Array, known: KeyFilter | None, before: KeyFilter | None) -> Iterator[tuple]:
+def phrases_in(texts: pa.Array, langs: pa.Array, known: KeyFilter | None, missed: KeyFilter | None = None) -> Iterator[tuple]:
     """The phrases of one stretch of text by size: ``(size, prefix, last, word, phrase)``, a row for each occurrence.
 
     Without ``known`` these are all phrases; else those whose first and last
-    words are known as phrases. After a pass with the filter ``before``, those
-    that it chose are left out, and single words. Size 0 are all words of each language.
+    words are known as phrases. With ``missed`` they are those that this left
+    out for holding a missed phrase. Size 0 are all words of each language.
     """
     words, pieces, rows = split_words(texts)
     if not len(words):
@@ -89,18 +90,22 @@ def phrases_in(texts: pa.Array, langs: pa.Array, known: KeyFilter | None, before
     last = _numbers(numbered.dictionary.to_pylist())[numbered.indices.to_numpy()]
     prefix = _numbers(language.dictionary.to_pylist())[language.indices.to_numpy()[rows]]
     phrase, shift = joined(prefix, last), 0
-    if before is None:
+    if missed is None:
         yield 0, np.zeros(len(rows), np.int64), prefix, language.dictionary.take(language.indices.take(pa.array(rows))), prefix
         yield 1, prefix, last, words, phrase
-    fits = np.ones(len(last), bool)
+    counted, fits, holds = np.ones(len(last), bool), np.ones(len(last), bool), np.zeros(len(last), bool)
     while shift < MOST_WORDS - 1 and len(phrase) > 1:
         # Phrase i of the size before, and the one that starts a word later, make up the longer phrase i.
-        test = fits if known is None else known.has(phrase) & fits
-        was = np.zeros(len(phrase), bool) if before is None else before.has(phrase) & fits
+        test = counted if known is None else known.has(phrase) & counted
+        if missed is not None:
+            holds = (holds | missed.has(phrase)) & fits
         prefix, shift = phrase[:-1], shift + 1
-        fits = test[:-1] & test[1:] & (pieces[shift:] == pieces[: len(pieces) - shift])
+        together = pieces[shift:] == pieces[: len(pieces) - shift]
+        counted = test[:-1] & test[1:] & together            # by the first pass
+        fits = (test | holds)[:-1] & (test | holds)[1:] & together
+        holds = holds[:-1] | holds[1:]
         phrase = joined(prefix, last[shift:])
-        chosen = np.flatnonzero(fits & ~(was[:-1] & was[1:]))
+        chosen = np.flatnonzero(counted if missed is None else fits & ~counted)
         yield shift + 1, prefix[chosen], last[shift:][chosen], None, phrase[chosen]
 
 
@@ -110,14 +115,14 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa
             yield texts, batch.column(1).slice(start, len(texts))
 
 
-def _count(docs: DataFrame, known: bytes | None, before: bytes | None = None, heavy: bytes | None = None) -> DataFrame:
+def _count(docs: DataFrame, known: bytes | None, missed: bytes | None = None, heavy: bytes | None = None) -> DataFrame:
     """Exact counts of the phrases that ``phrases_in`` chooses in all documents, light buckets left out."""
-    share = docs.sparkSession.sparkContext.broadcast((known, before, heavy))
+    share = docs.sparkSession.sparkContext.broadcast((known, missed, heavy))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, before, heavy = (KeyFilter(bits) if bits is not None else None for bits in share.value)
+        known, missed, heavy = (KeyFilter(bits) if bits is not None else None for bits in share.value)
         for texts, langs in _stretches(batches):
-            for size, prefix, last, word, phrase in phrases_in(texts, langs, known, before):
+            for size, prefix, last, word, phrase in phrases_in(texts, langs, known, missed):
                 chosen = np.flatnonzero(heavy.has(phrase)) if heavy and size else np.arange(len(phrase))
                 _, at, n = np.unique(phrase[chosen], return_index=True, return_counts=True)
                 at = chosen[at]
@@ -136,7 +141,7 @@ def _heavy_buckets(docs: DataFrame, known: bytes, min_count: int) -> bytes:
     def throw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, totals = KeyFilter(share.value), np.zeros(BUCKETS, np.int64)
         for texts, langs in _stretches(batches):
-            for size, *_, phrase in phrases_in(texts, langs, known, None):
+            for size, *_, phrase in phrases_in(texts, langs, known):
                 if size:
                     buckets, n = np.unique(phrase & (BUCKETS - 1), return_counts=True)
                     totals[buckets] += n
@@ -203,20 +208,17 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample: float
     by chance as well.
     """
     docs = docs.select(F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    chosen = docs.where(F.expr(f"pmod(xxhash64(text, lang), 10000) < {int(10000 * sample)}"))
+    # Drawn row by row, so that of many copies of a text some are in the sample.
+    chosen = docs.where(F.rand(0) < sample)
     least = max(2, int(min_count * sample / 2))
     proposed = stored(_with_number(_count(chosen, None).where(f"size > 0 AND n >= {least}")), "proposed").select("phrase")
-    known, before, found = _filter_of(proposed), None, None
-    heavy = _heavy_buckets(docs, known, min_count)
-    while True:
-        fresh = stored(_with_number(_count(docs, known, before, heavy).where(f"size = 0 OR n >= {min_count}")), "counted")
-        found = fresh if found is None else found.unionByName(fresh)
-        missed = _missing(fresh, known)
-        if missed.isEmpty():
-            return _spelled(found)
-        proposed = proposed.unionByName(missed).distinct()
-        # Buckets were filled by the first filter only, so later passes count all they choose.
-        known, before, heavy = _filter_of(proposed), known, None
+    known = _filter_of(proposed)
+    counts = _count(docs, known, heavy=_heavy_buckets(docs, known, min_count)).where(f"size = 0 OR n >= {min_count}")
+    found = stored(_with_number(counts), "counted")
+    missed = stored(_missing(found, known), "missed")
+    if not missed.isEmpty():
+        found = found.unionByName(stored(_with_number(_count(docs, known, _filter_of(missed)).where(f"n >= {min_count}")), "counted"))
+    return _spelled(found)
 
 
 def _missing(found: DataFrame, known: bytes) -> DataFrame:
