@@ -166,18 +166,17 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    known = F.col("text").cast("string").rlike("\\p{L}")
-    texts = docs.select(F.struct("*").alias("row"), F.when(known, F.col("text").cast("string")).alias("text"))
-    guessed = texts.withColumn("guess", _predictor(shared)("text"))
-    added = ["lang_pred", "score", "accepted"]
-    kept = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in added]
-    return guessed.select(*kept, *(F.col(f"guess.{c}").alias(c) for c in added))
+    text, added = F.col("text").cast("string"), ["lang_pred", "score", "accepted"]
+    known = F.coalesce(text.rlike("\\p{L}"), F.lit(False))
+    guess = "guess" + "_" * max(map(len, docs.columns))  # no column has this name
+    kept = [f"`{c}`" for c in docs.columns if c not in added]
+    return docs.withColumn(guess, _predictor(shared)(text, known)).select(*kept, *(F.col(f"{guess}.{c}").alias(c) for c in added))
 
 
 def _predictor(shared):
     @F.arrow_udf("lang_pred string, score double, accepted boolean")
-    def predict(texts: pa.Array) -> pa.Array:
-        model, known = shared.value, texts.is_valid().to_numpy(zero_copy_only=False)
+    def predict(texts: pa.Array, with_letters: pa.Array) -> pa.Array:
+        model, known = shared.value, with_letters.to_numpy(zero_copy_only=False).astype(bool)
         names, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         if model.languages and len(texts):
             odds = model.probabilities(model.logits(texts))

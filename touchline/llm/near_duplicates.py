@@ -75,6 +75,10 @@ def _likely(floor: float, many: np.ndarray, one: np.ndarray, sizes: np.ndarray,
     return likelihood_estimate(many, one, sizes, size) >= floor
 
 
+# Bytes of sets that a worker gathers before it sends them on.
+SENT_BYTES = 4 << 20
+
+
 def _sketches(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,15 +102,22 @@ def _load_sets(texts: DataFrame, classes: DataFrame, words: int, wanted: DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         likely, seen = KeyFilter(bitmap.value), set()
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for hashes in shingle_sets(batch.column(1), words):
                 key = (len(hashes), *set_key(hashes))
                 if len(hashes) and key[1] in likely and key not in seen:
                     seen.add(key)
                     rows.append((*key, pack_set(registers(hashes), hashes)))
-            columns = list(zip(*rows)) or [[]] * 4
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["n", "h1", "h2", "packed"])
+                    size += hashes.nbytes
+                    if size > SENT_BYTES:
+                        yield packed(rows)
+                        rows, size = [], 0
+            if rows:
+                yield packed(rows)
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["n", "h1", "h2", "packed"])
 
     sets = texts.mapInArrow(run, "n long, h1 long, h2 long, packed binary")
     return sets.join(chosen, ["n", "h1", "h2"]).groupBy("node").agg(F.first("packed").alias("packed"))
