@@ -22,8 +22,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The model learns from the documents that carry a language.
     """
-    guessed = identify(docs.select(F.struct("*").alias("doc"), "text"), train(docs.select("text", "lang")))
-    return guessed.where("accepted").select("doc.*")
+    # Other columns travel as one, so that none has the name of an added one; the text is not copied.
+    rest = [f"`{c}`" for c in docs.columns if c != "text"]
+    guessed = identify(docs.select(F.struct(*rest).alias("doc"), "text"), train(docs.select("text", "lang")))
+    return guessed.where("accepted").select("text", "doc.*").select(*(f"`{c}`" for c in docs.columns))
 
 
 def _keep_one_of_each(docs: DataFrame, group) -> DataFrame:
