@@ -104,7 +104,7 @@ class WordEncoder:
         self.tokenizer = load_tokenizer(path)
         self.words = PieceCache(self._word)
         self.cores = PieceCache(self._core, CACHE_ENTRIES // 2)
-        self.spaced = PieceCache(self._spaced, CACHE_ENTRIES // 2)
+        self.spaced = PieceCache(self._spaced)
 
     def _library(self, piece: bytes) -> bytes:
         return id_bytes(self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids)
@@ -140,6 +140,9 @@ class WordEncoder:
 
     def _spaced(self, piece: bytes) -> bytes:
         """A piece with the white space around it, as cut from a column."""
+        word = piece.removeprefix(b" ")
+        if len(word) <= CACHED_BYTES and word.isalpha():  # ASCII letters alone
+            return id_bytes([t.id for t in self.tokenizer.model.tokenize(word.lower().decode())])
         words = (piece if b"<|" in piece else piece.lower()).split()
         return b"".join(self._word(w) if len(w) > LEAF else self._core(w) for w in words)
 
