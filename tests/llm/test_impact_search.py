@@ -60,3 +60,18 @@ def test_stopping_early_loses_nothing():
     scores = vectors[:40] @ vectors.T
     expected = {(q, int(i), int(scores[q, i])) for q in range(40) for i in sorted(set(range(3000)) - {q}, key=lambda i: (-scores[q, i], i))[:5]}
     assert set(search_block(ids, vectors, ids[:40], vectors[:40], 5)) == expected
+
+
+def test_large_components_stay(spark):
+    """Scores of large vectors pass what floating-point numbers hold exactly, and differ only in their last digits."""
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in rng.normal(0, 0.2, 8)]) for i in range(40)]
+    rows += [(40 + i, [50_000.0 * (i % 3), 2.0**22, *rng.normal(0, 3, 5).tolist(), 2.0**22 + i % 4]) for i in range(30)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert found(df, 10, 5) == sorted(brute_force(rows, 10, 5))
+
+
+def test_scores_beyond_a_long_become_its_limit(spark):
+    rows = [(0, [1e300, 1.0]), (1, [1e300, 0.0]), (2, [-1e300, 0.0]), (3, [0.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert found(df, 10, 5) == [(0, 1, 1, 2**63 - 1), (0, 2, 3, 65536), (0, 3, 2, -(2**63))]

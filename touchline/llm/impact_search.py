@@ -18,8 +18,9 @@ QUERIES = 1024
 LANES = 48
 # Impact levels of the postings, from the largest components down.
 LEVELS = 4
-# Beyond this, sums of products may not be exact as floating-point numbers.
-EXACT = 2.0**53
+# Sums of products below this are exact as 64-bit integers.
+EXACT = 2.0**62
+LONG = 2**63 - 1
 
 
 def impact_segments(vectors: np.ndarray, levels: int = LEVELS) -> list[np.ndarray]:
@@ -33,6 +34,20 @@ def impact_segments(vectors: np.ndarray, levels: int = LEVELS) -> list[np.ndarra
     return [np.where((size <= high) & (size > low), vectors, 0) for high, low in zip(edges, edges[1:])]
 
 
+def exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Integer inner products of whole-number vectors; one beyond a 64-bit integer becomes its limit."""
+    size = np.abs(vectors).max(axis=1, initial=0)
+    small = vectors.shape[1] * np.maximum(size, 1) * max(np.abs(query).max(initial=0), 1) < EXACT
+    scores = np.zeros(len(vectors), np.int64)
+    if small.any():
+        scores[small] = vectors[small].astype(np.int64) @ query.astype(np.int64)
+    factors = [int(x) for x in query.tolist()]
+    for i in np.flatnonzero(~small).tolist():
+        score = sum(int(x) * y for x, y in zip(vectors[i].tolist(), factors))
+        scores[i] = max(-LONG - 1, min(LONG, score))
+    return scores
+
+
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
     """Each query's ``k`` best vectors of a block: query, vector, exact score.
 
@@ -40,18 +55,20 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     can still add is at most the product of the lengths of the query and of the
     vector's rest. A vector whose score and rest cannot reach the k-th surest
     score is out. Segments are read until that leaves few possible members, or
-    none remain; the possible members are then scored exactly.
+    none remain; the possible members are then scored exactly. The bound allows
+    for the rounding of large scores.
     """
     segments = impact_segments(vectors)
     rest = np.sqrt(np.cumsum([(s * s).sum(axis=1) for s in reversed(segments)], axis=0))[::-1]
     lengths = np.sqrt((queries * queries).sum(axis=1))
+    rounding = rest[0] * (4 * (vectors.shape[1] + len(segments)) * np.finfo(float).eps)
     scores = np.zeros((len(queries), len(vectors)))
     rank = min(k, len(ids))
     own = np.nonzero(query_ids[:, None] == ids)  # a query's own id neither counts nor sets the bound
     for i, segment in enumerate(segments):
         scores += queries @ segment.T
         left = rest[i + 1] if i + 1 < len(segments) else np.zeros(len(ids))
-        slack = lengths[:, None] * left * (1 + 1e-9)
+        slack = lengths[:, None] * (left * (1 + 1e-9) + rounding)
         least = scores - slack
         least[own] = -np.inf
         sure = np.partition(least, len(ids) - rank, axis=1)[:, len(ids) - rank]
@@ -59,11 +76,10 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
         possible[own] = False
         if possible.sum() <= 8 * rank * len(queries):
             break
-    exact, exact_queries = vectors.astype(np.int64), queries.astype(np.int64)
     for row, query_id in enumerate(query_ids.tolist()):
         members = np.flatnonzero(possible[row])
-        found = exact[members] @ exact_queries[row]
-        for best in np.lexsort((ids[members], -found))[:k].tolist():
+        found = exact_scores(vectors[members], queries[row])
+        for best in np.lexsort((ids[members], ~found))[:k].tolist():
             yield query_id, int(ids[members[best]]), int(found[best])
 
 
@@ -114,9 +130,9 @@ def nearest_vectors(vectors: DataFrame, every: int = 100, k: int = 5, scale: int
     Takes ``vec_id`` and ``embedding``; other columns are ignored. Components
     become ``floor(scale * x)``. Queries are the rows whose id is divisible by
     ``every``; candidates are all rows but those with the query's own id. Ties
-    go to the smaller id. Rows take no part if their id or vector is null, if
-    a component is null or not finite, or if scores could pass 2**53, beyond
-    which they would not be exact. A shorter vector counts as zero beyond its
+    go to the smaller id. Rows take no part if their id or vector is null, or if
+    a component is null or not finite. A component or score beyond the range of
+    a long counts as the limit of that range. A shorter vector counts as zero beyond its
     end. If an id repeats, each of its rows is a candidate; as queries, equal rows
     count once and different vectors share one ranking. An empty table gives no rows.
 
@@ -131,10 +147,8 @@ def nearest_vectors(vectors: DataFrame, every: int = 100, k: int = 5, scale: int
         .where("vec_id IS NOT NULL AND embedding IS NOT NULL")
         .where(F.expr("forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"))
         .withColumn("embedding", F.expr(f"transform(embedding, x -> CAST(floor({scale} * x) AS DOUBLE))"))
-        .withColumn("size", F.size("embedding"))
-        .where(F.expr(f"size * pow(aggregate(embedding, 0D, (a, x) -> greatest(a, abs(x))), 2) < {EXACT}"))
     )
-    clean = stored(clean.select("vec_id", "embedding"), "vectors")
+    clean = stored(clean, "vectors")
     block = "ids binary, vectors binary, width int"
     # Each candidate block lies in one lane, each query block in all of them.
     candidates = clean.mapInArrow(_blocks(BLOCK), block).withColumn("lane", F.expr(f"pmod(hash(ids), {LANES})"))
