@@ -203,14 +203,18 @@ def _agreements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield table(extent(*stays[:4], most) if stays else [])
 
 
-def _extended(rows: DataFrame) -> DataFrame:
-    """Paragraphs moved out to where their copies stop agreeing, if that is beyond their passage."""
+def _extended(rows: DataFrame, surroundings: DataFrame) -> DataFrame:
+    """Paragraphs moved out to where their copies stop agreeing, if that is beyond their passage.
+
+    ``surroundings`` has the words before and after each ``row``; only here do they travel.
+    """
     rows = rows.withColumns({
         "covered_before": F.col("first_word") - F.col("passage_start"), "covered_after": F.col("passage_end") - F.col("last_word"),
     }).drop("passage_start", "passage_end")
     nearest = {"before": r"regexp_extract(before, '(\\S+)\\s*$', 1)", "after": r"regexp_extract(after, '^\\S+', 0)"}
+    around = rows.select("group_id", "row", "kept", "doc_id", "start", "covered_before", "covered_after").join(surroundings, "row")
     sides = [
-        rows.where(f"{side} != ''").select(
+        around.where(f"{side} != ''").select(
             "group_id", F.lit(side == "after").alias("after"), F.expr(f"xxhash64(lower({near}))").alias("near"),
             "row", "kept", F.col(f"covered_{side}").alias("covered"), F.col(side).cast("binary").alias("context"), "doc_id", "start",
         )
@@ -223,7 +227,7 @@ def _extended(rows: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("after") == after, F.col(of)).otherwise(0)).alias(f"{of}_{side}")
         for side, after in (("before", False), ("after", True)) for of in ("words", "points")
     ))
-    moved = rows.drop("before", "after", "covered_before", "covered_after").join(moves, "row", "left").fillna(0, moves.columns[1:])
+    moved = rows.drop("covered_before", "covered_after").join(moves, "row", "left").fillna(0, moves.columns[1:])
     return moved.withColumns({
         "start": F.col("start") - F.col("points_before"), "end": F.col("end") + F.col("points_after"),
         "first_word": F.col("first_word") - F.col("words_before"), "last_word": F.col("last_word") + F.col("words_after"),
@@ -298,7 +302,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20)
     before = text.rowsBetween(Window.unboundedPreceding, -1)
     gone = F.max(F.when(F.col("whole") & (F.col("row") != F.col("first_row")), F.col("last_word"))).over(before)
     members = (
-        found.drop("keys", "packed").join(repeated, same).drop(*same)
+        found.drop("keys", "packed", "before", "after").join(repeated, same).drop(*same)
         .withColumn("last_word", F.col("first_word") + F.col("n_words"))
         .withColumn("gone", gone).where("whole OR gone IS NULL OR last_word > gone").drop("gone", "first_row")
     )
@@ -307,7 +311,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20)
 
     rows = members.join(groups, "group_id").withColumn("kept", F.col("row") == F.col("first_row")).drop("first_row")
     return (
-        _passages(_extended(stored(_passages(rows), "passages")))
+        _passages(_extended(stored(_passages(rows), "passages"), found.select("row", "before", "after")))
         .withColumn("passage_words", F.col("passage_end") - F.col("passage_start"))
         .where(F.col("passage_words") >= least_words)
         .select("doc_id", "start", "end", "n_words", "passage_words", "group_id", "kept")
