@@ -97,8 +97,8 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 _FOUND = {
-    "doc_id": "long", "text_number": "long", "whole": "boolean", "first_word": "long", "start": "long", "end": "long", "n_words": "long",
-    "n": "long", "h1": "long", "h2": "long", "before": "string", "after": "string", "keys": "array<long>", "packed": "binary",
+    "doc_id": "long", "text_id": "long", "whole": "boolean", "first_word": "long", "start": "long", "end": "long", "n_words": "long",
+    "n": "long", "h1": "long", "h2": "long", "keys": "array<long>", "packed": "binary",
 }
 
 
@@ -115,6 +115,20 @@ def _surroundings(data: np.ndarray, at: np.ndarray, cuts: np.ndarray, starts: np
     return [[raw[a:b] for a, b in zip(low.tolist(), high.tolist())] for low, high in spans]
 
 
+def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words before and after the listed paragraphs of each text."""
+    for batch in batches:
+        for first, data, offsets, at, bounds, cuts, _, whole, *_ in _paragraphs(batch.column(0)):
+            if whole:
+                continue
+            listed = batch.column(1).slice(first, len(bounds) - 1)
+            own = np.repeat(np.arange(len(listed)), listed.value_lengths().to_numpy())
+            rows, starts, ends = (x.to_numpy() for x in listed.flatten().flatten())
+            starts, ends = bounds[own] + starts, bounds[own] + ends
+            around = _surroundings(data, at, cuts, starts, ends, bounds[own], bounds[own + 1], offsets[own + 1])
+            yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(x, pa.binary()) for x in around)], ["row", "before", "after"])
+
+
 def _candidates(bitmap):
     """Paragraphs that may share a key with another, with their places.
 
@@ -123,9 +137,9 @@ def _candidates(bitmap):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, number, seen = KeyFilter(bitmap.value), 0, set()
+        bits, seen = KeyFilter(bitmap.value), set()
         for batch in batches:
-            for first, data, offsets, at, bounds, cuts, texts, whole, new, starts, ends, hashes, inside in _paragraphs(batch.column(1)):
+            for first, data, offsets, at, bounds, _, texts, whole, new, starts, ends, hashes, inside in _paragraphs(batch.column(1)):
                 registers = _registers(hashes, inside, starts)
                 keys = _band_keys(registers)
                 chosen = np.flatnonzero(new & bits.has(keys).any(axis=1))
@@ -141,13 +155,10 @@ def _candidates(bitmap):
                         part = slice(starts[i], ends[i])
                         new_keys[place] = keys[i]
                         packed[place] = pack_set(registers[i] & np.uint64(0xFFFF), np.unique(hashes[part][inside[part]]))
-                own = texts[chosen]
-                around = _surroundings(data, at, cuts, starts[chosen], ends[chosen], bounds[own], bounds[own + 1], offsets[own + 1])
-                text = first + own
+                text = pa.array(first + texts[chosen])
                 places = (points[at[starts]] - base)[chosen], (points[stops] - base)[chosen], (ends - starts)[chosen]
-                arrays = [batch.column(0).take(pa.array(text)), *(pa.array(x) for x in (number + text, np.full(len(chosen), whole), (starts - bounds[texts])[chosen], *places, *same))]
-                yield pa.RecordBatch.from_arrays([*arrays, *(pa.array(x, pa.binary()).cast(pa.string()) for x in around), pa.array(new_keys, pa.list_(pa.int64())), pa.array(packed, pa.binary())], list(_FOUND))
-            number += batch.num_rows
+                arrays = [batch.column(0).take(text), batch.column(2).take(text), *(pa.array(x) for x in (np.full(len(chosen), whole), (starts - bounds[texts])[chosen], *places, *same))]
+                yield pa.RecordBatch.from_arrays([*arrays, pa.array(new_keys, pa.list_(pa.int64())), pa.array(packed, pa.binary())], list(_FOUND))
 
     return run
 
@@ -203,16 +214,19 @@ def _agreements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield table(extent(*stays[:4], most) if stays else [])
 
 
-def _extended(rows: DataFrame, surroundings: DataFrame) -> DataFrame:
+def _extended(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """Paragraphs moved out to where their copies stop agreeing, if that is beyond their passage.
 
-    ``surroundings`` has the words before and after each ``row``; only here do they travel.
+    The words around them are read from ``texts`` only here, for paragraphs known to repeat.
     """
     rows = rows.withColumns({
         "covered_before": F.col("first_word") - F.col("passage_start"), "covered_after": F.col("passage_end") - F.col("last_word"),
     }).drop("passage_start", "passage_end")
     nearest = {"before": r"regexp_extract(before, '(\\S+)\\s*$', 1)", "after": r"regexp_extract(after, '^\\S+', 0)"}
-    around = rows.select("group_id", "row", "kept", "doc_id", "start", "covered_before", "covered_after").join(surroundings, "row")
+    listed = rows.groupBy("text_id").agg(F.collect_list(F.struct("row", "first_word", "last_word")).alias("paragraphs"))
+    words = texts.join(listed, "text_id").select("text", "paragraphs").mapInArrow(_around, "row long, before binary, after binary")
+    words = words.select("row", *(F.col(side).cast("string").alias(side) for side in ("before", "after")))
+    around = rows.select("group_id", "row", "kept", "doc_id", "start", "covered_before", "covered_after").join(words, "row")
     sides = [
         around.where(f"{side} != ''").select(
             "group_id", F.lit(side == "after").alias("after"), F.expr(f"xxhash64(lower({near}))").alias("near"),
@@ -237,8 +251,8 @@ def _extended(rows: DataFrame, surroundings: DataFrame) -> DataFrame:
 
 def _passages(rows: DataFrame) -> DataFrame:
     """Add the first and last word of the unbroken stretch that each paragraph is in."""
-    text = Window.partitionBy("task", "text_number").orderBy("first_word", F.desc("whole"), "row")
-    passage = Window.partitionBy("task", "text_number", "passage")
+    text = Window.partitionBy("text_id").orderBy("first_word", F.desc("whole"), "row")
+    passage = Window.partitionBy("text_id", "passage")
     reached = F.max("last_word").over(text.rowsBetween(Window.unboundedPreceding, -1))
     return (
         rows.withColumn("opens", F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int"))
@@ -277,10 +291,11 @@ def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20)
     null ``doc_id`` comes first. An empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = stored(texts.withColumn("text_id", F.monotonically_increasing_id()), "texts")
     shared = texts.mapInArrow(_keys, "key long").groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     bitmap = docs.sparkSession.sparkContext.broadcast(KeyFilter.of(shared, "key", SLOTS))
     found = texts.mapInArrow(_candidates(bitmap), ", ".join(f"{name} {kind}" for name, kind in _FOUND.items()))
-    found = stored(found.withColumns({"row": F.monotonically_increasing_id(), "task": F.spark_partition_id()}), "paragraphs")
+    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "paragraphs")
 
     same = ["n", "h1", "h2"]
     # What a group needs to know of its members is gathered here, before any join.
@@ -298,11 +313,11 @@ def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20)
     repeated = stored(grouped.select(*same, "group_id").join(groups, "group_id"), "repeated")
 
     # What lies in a line that goes as a whole cannot be the copy that stays.
-    text = Window.partitionBy("task", "text_number").orderBy("first_word", F.desc("whole"))
+    text = Window.partitionBy("text_id").orderBy("first_word", F.desc("whole"))
     before = text.rowsBetween(Window.unboundedPreceding, -1)
     gone = F.max(F.when(F.col("whole") & (F.col("row") != F.col("first_row")), F.col("last_word"))).over(before)
     members = (
-        found.drop("keys", "packed", "before", "after").join(repeated, same).drop(*same)
+        found.drop("keys", "packed").join(repeated, same).drop(*same)
         .withColumn("last_word", F.col("first_word") + F.col("n_words"))
         .withColumn("gone", gone).where("whole OR gone IS NULL OR last_word > gone").drop("gone", "first_row")
     )
@@ -311,7 +326,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20)
 
     rows = members.join(groups, "group_id").withColumn("kept", F.col("row") == F.col("first_row")).drop("first_row")
     return (
-        _passages(_extended(stored(_passages(rows), "passages"), found.select("row", "before", "after")))
+        _passages(_extended(stored(_passages(rows), "passages"), texts))
         .withColumn("passage_words", F.col("passage_end") - F.col("passage_start"))
         .where(F.col("passage_words") >= least_words)
         .select("doc_id", "start", "end", "n_words", "passage_words", "group_id", "kept")
