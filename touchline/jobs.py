@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import analytics, context, landing, mapping, quality, reports
+from touchline.plans import analytics, context, drift, landing, mapping, quality, reports
 from touchline.plans.models import MODEL_LAYERS, PARTITIONING, Models
 from touchline.schemas import ENGAGEMENT_TYPES, EVENT_TYPES, PHASE_TYPES, POSITION_GROUPS, RUN_TYPES
 from touchline.sources.layers import publish, read_latest, read_layer, warehouse_of, warehouse_root
@@ -366,6 +366,11 @@ def map_partner_match_ids(spark: SparkSession, root: str) -> DataFrame:
     return mapping.map_partner_match_ids(read_table(spark, root, "partner_matches"), Models(spark, root).stg_matches)
 
 
+def resolve_partner_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Which of our teams each team name of the second provider means; doubtful names stay open."""
+    return mapping.resolve_partner_teams(read_table(spark, root, "partner_matches"), Models(spark, root).stg_matches)
+
+
 def partner_mapping_check(spark: SparkSession, root: str) -> DataFrame:
     """Uniqueness and coverage of the partner id mapping."""
     return mapping.partner_mapping_check(map_partner_match_ids(spark, root))
@@ -378,6 +383,12 @@ def possession_context(spark: SparkSession, root: str) -> DataFrame:
     return context.possession_context(read_table(spark, root, "match_events"))
 
 
+def event_file_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each event file's measurements stray from those of all files."""
+    shared_dir(spark)  # names the folder for checkpoints
+    return drift.event_file_drift(read_table(spark, root, "match_events"))
+
+
 def player_on_off_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per team and player: the team's run and engagement rates with the player on the pitch and without."""
     m = Models(spark, root)
