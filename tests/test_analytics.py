@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from touchline.plans import analytics
@@ -41,6 +43,23 @@ def test_elo_matches_a_sequential_replay(spark):
         assert abs(got[team][1] - rating) < 1e-9
 
 
+def test_elo_steps_do_not_grow_with_a_teams_matches(spark):
+    # Made-up results: two leagues of two teams, 300 matches each, always won at home.
+    start = dt.datetime(2024, 8, 1, 15)
+    games = [(1000 + i, start + dt.timedelta(hours=i), 10 * (i % 2) + 1 + i // 2 % 2, 10 * (i % 2) + 2 - i // 2 % 2) for i in range(600)]
+    stg = spark.createDataFrame(
+        [(m, k, h, a, 1, 0, str(m)) for m, k, h, a in games],
+        "match_id long, kicked_off_at timestamp_ntz, home_team_id long, away_team_id long, "
+        "home_team_score long, away_team_score long, _source_file string")
+    chosen = stg.select(F.col("_source_file").alias("source_file"))
+    began = time.monotonic()
+    whole = {r.team_id: (r.matches, r.rating) for r in analytics.team_elo_ratings(stg, chosen).collect()}
+    assert time.monotonic() - began < 120
+    assert {t: n for t, (n, _) in whole.items()} == {1: 300, 2: 300, 11: 300, 12: 300}
+    assert whole[1] == whole[11] and whole[1][1] + whole[2][1] == pytest.approx(3000)
+    assert whole == {r.team_id: (r.matches, r.rating) for r in analytics.team_elo_ratings(stg, chosen, step=250).collect()}
+
+
 def test_network_ranks_match_power_iteration(spark):
     rng = random.Random(9)
     rows = []

@@ -1,7 +1,7 @@
 """Analytics over the marts: approximate summaries, ratings, networks and models.
 
 Each job is distributed: sketches run inside partial aggregations, the Elo
-ratings advance one round of independent matches per Spark step, network
+ratings advance many matches per Spark step, unlinked leagues side by side, network
 ranks are solved per team on pre-aggregated edges, and the models train with
 Spark ML's distributed optimisers.
 """
@@ -9,6 +9,8 @@ Spark ML's distributed optimisers.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,7 @@ from pyspark.sql.window import Window
 
 from touchline.functions.exact import exact_sum
 from touchline.functions.rounding import per_30, round_columns
+from touchline.operators.running import with_total_before
 from touchline.session import shared_dir
 
 
@@ -82,82 +85,71 @@ def _elo_games(stg_matches: DataFrame, chosen: DataFrame) -> DataFrame:
     ).dropDuplicates(["match_id"])
 
 
-def team_elo_ratings(stg_matches: DataFrame, chosen_documents: DataFrame) -> DataFrame:
+# Matches that one step rates; a step's tasks hold no more than these and their teams.
+ELO_STEP = 100_000
+
+_ELO_STATE = "league bigint, team_id bigint, matches bigint, rating double"
+
+
+def _leagues(games: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``team_id`` and ``league``: the smallest team it is linked with through any chain of matches."""
+    pair = F.expr("array(struct(home AS team_id, away AS other), struct(away AS team_id, home AS other))")
+    pairs = stored(games.select("home", "away").distinct().select(F.explode(pair).alias("p")).select("p.*").distinct())
+    leagues = stored(pairs.groupBy("team_id").agg(F.least("team_id", F.min("other")).alias("league")))
+    while True:
+        known = leagues.select(F.col("team_id").alias("other"), F.col("league").alias("near"))
+        nearest = pairs.join(known, "other").groupBy("team_id").agg(F.min("near").alias("near"))
+        further = known.select(F.col("other").alias("near"), F.col("near").alias("far"))
+        after = stored(
+            leagues.join(nearest, "team_id").withColumn("near", F.least("league", "near")).join(further, "near")
+            .select("team_id", F.least("near", "far").alias("league"), (F.least("near", "far") < F.col("league")).alias("moved"))
+        )
+        leagues = after.drop("moved")
+        if after.where("moved").isEmpty():
+            return leagues
+
+
+def _rate(games: pd.DataFrame, teams: pd.DataFrame) -> pd.DataFrame:
+    """The teams of one league after its next matches."""
+    ratings, matches = (dict(zip(teams["team_id"], teams[c])) for c in ("rating", "matches"))
+    ordered = games.sort_values("before")
+    for home, away, sign in zip(*(ordered[c].tolist() for c in ("home", "away", "_sign"))):
+        matches[home] += 1
+        if home == away:
+            continue
+        matches[away] += 1
+        gain = ELO_K * ((sign + 1.0) / 2.0 - 1.0 / (1.0 + 10.0 ** ((ratings[away] - ratings[home]) / ELO_SCALE)))
+        ratings[home], ratings[away] = ratings[home] + gain, ratings[away] - gain
+    return teams.assign(rating=teams["team_id"].map(ratings), matches=teams["team_id"].map(matches))
+
+
+def team_elo_ratings(stg_matches: DataFrame, chosen_documents: DataFrame, step: int = ELO_STEP) -> DataFrame:
     """Final Elo rating per team over results in kick-off order.
 
-    A match can be rated as soon as both teams have been rated through all
-    their earlier matches, and matches that are ready together involve
-    different teams. Each round rates every ready match at once as a join
-    of the pending matches with the current ratings, so the number of Spark
-    steps is the longest chain of dependent matches, not the match count.
-    The round state is written to the shared folder and read back, so every
-    round plans against stored tables and a lost executor replays one round.
+    A rating depends on all earlier ones of the teams met, so matches are rated
+    in order, ``step`` of them at a time. Teams that no chain of matches links
+    never affect each other: such leagues are rated side by side. The ratings
+    after each step are written to the shared folder and read back.
     """
     spark = stg_matches.sparkSession
     folder = f"{shared_dir(spark)}/elo-{uuid.uuid4().hex}"
+    numbers = count()
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+    def stored(df: DataFrame) -> DataFrame:
+        path, schema = f"{folder}/{next(numbers)}", df.schema
+        df.write.parquet(path)
+        return spark.read.schema(schema).parquet(path)
 
     games = _elo_games(stg_matches, chosen_documents)
-    timeline = games.select(
-        "match_id", "kicked_off_at", F.explode(F.array_distinct(F.array("home", "away"))).alias("team_id")
-    )
-    seq = timeline.withColumn(
-        "seq", F.row_number().over(Window.partitionBy("team_id").orderBy("kicked_off_at", "match_id"))
-    )
-    pending = stored(
-        games.join(seq.select("match_id", F.col("team_id").alias("home"), F.col("seq").alias("home_seq")), ["match_id", "home"])
-        .join(seq.select("match_id", F.col("team_id").alias("away"), F.col("seq").alias("away_seq")), ["match_id", "away"])
-        .select("match_id", "home", "away", "_sign", "home_seq", "away_seq"),
-        "pending-0",
-    )
-    state = stored(
-        seq.groupBy("team_id").agg(F.count(F.lit(1)).alias("total")).select(
-            "team_id", F.lit(ELO_START).alias("rating"), F.lit(0).cast("bigint").alias("done"), "total"
-        ),
-        "state-0",
-    )
-    step = 0
-    while True:
-        step += 1
-        h = state.select(F.col("team_id").alias("home"), F.col("rating").alias("H"), F.col("done").alias("h_done"))
-        a = state.select(F.col("team_id").alias("away"), F.col("rating").alias("A"), F.col("done").alias("a_done"))
-        ready = (
-            pending.join(h, "home").join(a, "away")
-            .where((F.col("home_seq") == F.col("h_done") + 1) & (F.col("away_seq") == F.col("a_done") + 1))
-        )
-        expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("A") - F.col("H")) / ELO_SCALE))
-        score = (F.col("_sign") + 1.0) / 2.0
-        rated = stored(ready.select(
-            "match_id", "home", "away",
-            (F.col("H") + ELO_K * (score - expected)).alias("home_new"),
-            (F.col("A") + ELO_K * (expected - score)).alias("away_new"),
-            "H",
-        ), f"rated-{step}")
-        if rated.isEmpty():
-            break
-        updates = rated.select(
-            F.col("home").alias("team_id"),
-            F.when(F.col("home") == F.col("away"), F.col("H")).otherwise(F.col("home_new")).alias("new_rating"),
-        ).unionByName(
-            rated.where(F.col("home") != F.col("away")).select(
-                F.col("away").alias("team_id"), F.col("away_new").alias("new_rating")
-            )
-        )
-        state = stored(
-            state.join(updates, "team_id", "left").select(
-                "team_id",
-                F.coalesce("new_rating", "rating").alias("rating"),
-                (F.col("done") + F.when(F.col("new_rating").isNotNull(), 1).otherwise(0)).cast("bigint").alias("done"),
-                "total",
-            ),
-            f"state-{step}",
-        )
-        pending = stored(pending.join(rated.select("match_id"), "match_id", "left_anti"), f"pending-{step}")
-    return state.select("team_id", F.col("done").alias("matches"), "rating")
+    games = games.select("home", "away", "_sign", F.struct("kicked_off_at", "match_id").alias("at"), F.lit(1).alias("one"))
+    games = stored(with_total_before(games, [], "at", "one", "before").drop("at", "one"))
+    leagues = _leagues(games, stored)
+    games = stored(games.join(leagues.withColumnRenamed("team_id", "home"), "home"))
+    state = leagues.select("league", "team_id", F.lit(0).cast("bigint").alias("matches"), F.lit(ELO_START).alias("rating"))
+    for first in range(0, games.count(), step):
+        due = games.where((F.col("before") >= first) & (F.col("before") < first + step))
+        state = stored(state.groupBy("league").cogroup(due.groupBy("league")).applyInPandas(lambda teams, games: _rate(games, teams), _ELO_STATE))
+    return state.select("team_id", "matches", "rating")
 
 
 # --- passing network ranks -------------------------------------------------------
