@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import random
 
 import pytest
 
 from touchline.llm.repeated_passages import repeated_passages
+from touchline.llm.storage import discard
+from touchline.session import shared_dir
 
 
 def made_up(rng: random.Random, n: int) -> list[str]:
@@ -88,3 +91,20 @@ def test_short_passages_are_covered_to_their_edges(spark):
         assert inside <= covered[i], i
         # A paragraph that is similar but not equal may bring a few words of its own.
         assert len("".join(text[c] for c in sorted(covered[i] - inside)).split()) <= 4, i
+
+
+def test_the_largest_table_goes_before_the_end(spark, tmp_path):
+    """Only tables that the process stored itself can be discarded."""
+    line = " ".join(made_up(random.Random(6), 40))
+    before = set(glob.glob(f"{_shared(spark)}/*"))
+    rows = repeated_passages(spark.createDataFrame([(1, line), (2, line)], "doc_id long, text string")).collect()
+    assert {r.doc_id for r in rows} == {1, 2}
+    left = {path.rsplit("/", 1)[-1].split("-")[0] for path in set(glob.glob(f"{_shared(spark)}/*")) - before}
+    assert "members" in left and not left & {"paragraphs", "sets"}
+    with pytest.raises(KeyError):
+        discard(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
+def _shared(spark) -> str:
+    return shared_dir(spark).removeprefix("file:")
