@@ -81,6 +81,13 @@ def test_quarantine_of_a_row_copied_many_times(spark, monkeypatch):
     assert quarantine.judge_events(events(spark, []), matches).count() == 0
 
 
+def test_only_suspect_keys_are_joined_to_the_repeated_ones(spark):
+    keys = spark.range(100_000).select(F.col("id").alias("match_id"), F.lit("a").alias("event_id"))
+    again = keys.where("match_id % 1000 = 0")
+    suspects = keys.where(quarantine._in_bitmap(quarantine._bitmap(again)))
+    assert suspects.intersect(again).count() == 100 and suspects.count() < 120
+
+
 def test_clock_texts(spark):
     texts = ["01:02:03", "93:12.4", "00:00.0", "7:05", None, "", "12", "1:99", "x:10", "10:10:10:10"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(clock_millis("t")).collect()

@@ -112,6 +112,13 @@ def test_drift_equals_comparing_all_values(spark):
     assert not drift.event_file_drift(df.limit(0)).collect()
 
 
+def test_drift_joins_nothing_to_single_values(spark):
+    rows = [event(i % 2, i, "off_ball_run", 1, 1, duration=float(i)) for i in range(20)]
+    plan = drift.event_file_drift(events(spark, rows))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not [line for line in joins if "value#" in line or "column_name#" in line]
+
+
 def test_drift_of_the_tables(spark):
     df = read_table(spark, data_dir("odd"), "match_events")
     result = jobs.event_file_drift(spark, data_dir("odd")).collect()

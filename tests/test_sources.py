@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from touchline.sources.csv_by_name import read_csv_by_name
-from touchline.sources.documents import read_json_documents
+from touchline.sources.documents import read_json_documents, relative_source
 from touchline.sources.layers import publish
 from touchline.sources.raw import read_table
 
@@ -106,3 +108,11 @@ def test_files_that_differ_in_columns_keep_all_of_them(spark):
     spark.createDataFrame([(2, 0.5)], "match_id long, xshot double").write.mode("append").parquet(f"{root}/match_events.parquet")
     got = {r.match_id: r.xshot for r in read_table(spark, root, "match_events").collect()}
     assert got == {1: None, 2: 0.5}
+
+
+def test_a_long_path_costs_no_more_than_its_length(spark):
+    folder = "x" * 300_000
+    start = time.monotonic()
+    rows = spark.createDataFrame([(f"file:/{folder}/dynamic_events/1.csv",)], "path string")
+    assert rows.select(relative_source(F.col("path"))).first()[0] == "dynamic_events/1.csv"
+    assert time.monotonic() - start < 20

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.running import with_total_before
-
 
 def event_file_drift(events: DataFrame) -> DataFrame:
     """Per file and column of doubles, the largest gap between the file's distribution and that of all files.
@@ -17,27 +15,60 @@ def event_file_drift(events: DataFrame) -> DataFrame:
     frequent ones cost one row a file.
     """
     measured = [name for name, kind in events.dtypes if kind == "double"]
-    cells = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in measured)))
+    # Adding zero makes -0.0 equal to 0.0.
+    values = {c: F.nanvl(F.col(c), F.lit(None)) + F.lit(0.0) for c in measured}
+
+    # Files and columns go by numbers, which take less room than names when values are shuffled.
+    files = events.groupBy("source_file").agg(
+        F.count("*").alias("rows"), F.array(*(F.count(v) for v in values.values())).alias("filled"),
+    ).withColumn("file", F.monotonically_increasing_id()).checkpoint()
+    numbers = files.select("file", F.col("source_file").alias("_name"))
+    cells = F.posexplode(F.array(*values.values())).alias("column", "value")
     counted = (
-        events.select("source_file", cells.alias("cell")).select("source_file", "cell.*")
-        .withColumn("value", F.nanvl("value", F.lit(None)) + F.lit(0.0))  # adding zero makes -0.0 equal to 0.0
-        .groupBy("source_file", "column_name", "value").agg(F.count("*").alias("n"))
+        events.join(numbers, F.col("source_file").eqNullSafe(F.col("_name"))).select("file", cells)
+        .where("value IS NOT NULL").groupBy("file", "column", "value").agg(F.count("*").alias("n"))
     )
-    filled = F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0))
-    files = counted.groupBy("source_file", "column_name").agg(F.sum("n").alias("rows"), filled.alias("filled"))
+    gaps = _largest_gaps(counted)
+
+    names = F.array(*(F.lit(c) for c in measured))
+    columns = files.select("file", "source_file", "rows", F.posexplode("filled").alias("column", "filled"))
+    return columns.join(gaps, ["file", "column"], "left").select(
+        "source_file", F.get(names, F.col("column")).alias("column_name"), "rows", "filled", "drift",
+    )
+
 
-    own = with_total_before(counted.where("value IS NOT NULL"), ["source_file", "column_name"], "value", "n", "below")
-    every = own.groupBy("column_name", "value").agg(F.sum("n").alias("all_n"))
-    every = with_total_before(every, ["column_name"], "value", "all_n", "all_below")
-    total = every.groupBy("column_name").agg(F.sum("all_n").alias("all_filled"))
+def _largest_gaps(counted: DataFrame) -> DataFrame:
+    """``(file, column, drift)`` from the number ``n`` of each value in each file.
 
+    Values are dealt by ranges, so a column spans many tasks. What the ranges
+    before hold enters each range as rows without a value, which come first in
+    order, so that no total has to be joined to the values.
+    """
+    ranges = counted.repartitionByRange("column", "value").withColumn("range", F.spark_partition_id()).checkpoint()
+
+    def held_before(sums: DataFrame, *keys: str) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        earlier = F.sum("n").over(group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+        return sums.withColumns({"before": F.coalesce(earlier, F.lit(0)), "total": F.sum("n").over(group)})
+
+    sums = ranges.groupBy("range", "column", "file").agg(F.sum("n").alias("n"))
+    own = held_before(sums, "column", "file").selectExpr("range", "column", "file", "before AS own_n", "total AS filled")
+    every = held_before(sums.groupBy("range", "column").agg(F.sum("n").alias("n")), "column")
+    every = every.selectExpr("range", "column", "before AS all_n", "total AS all_filled")
+    rows = ranges.selectExpr("range", "column", "file", "value", "n AS own_n", "n AS all_n")
+    rows = rows.unionByName(own, True).unionByName(every, True).repartition("range")
+
+    in_file = Window.partitionBy("range", "column", "file").orderBy("value")
+    in_all = Window.partitionBy("range", "column").orderBy("value")
+    at_value = Window.partitionBy("range", "column", "value")
+    steps = rows.withColumns({
+        "own_upto": F.sum("own_n").over(in_file), "filled": F.max("filled").over(in_file),
+    }).withColumns({
+        "all_upto": F.sum("all_n").over(in_all), "all_filled": F.max("all_filled").over(in_all),
+        "all_here": F.sum("all_n").over(at_value),
+    }).where("value IS NOT NULL")
     # Between two values of a file its share stands still while that of all files grows,
     # so the gap is largest at a value of the file or just before one.
-    steps = own.join(every, ["column_name", "value"]).join(total, "column_name")
-    steps = steps.alias("v").join(
-        files.alias("f"), F.col("v.source_file").eqNullSafe(F.col("f.source_file")) & (F.col("v.column_name") == F.col("f.column_name")), "right",
-    )
-    before = F.abs(F.col("below") / F.col("filled") - F.col("all_below") / F.col("all_filled"))
-    after = F.abs((F.col("below") + F.col("n")) / F.col("filled") - (F.col("all_below") + F.col("all_n")) / F.col("all_filled"))
-    gap = F.when(F.col("filled") > 0, F.greatest(before, after))
-    return steps.groupBy("f.source_file", "f.column_name", "f.rows", "f.filled").agg(F.max(gap).alias("drift"))
+    after = F.abs(F.col("own_upto") / F.col("filled") - F.col("all_upto") / F.col("all_filled"))
+    before = F.abs((F.col("own_upto") - F.col("own_n")) / F.col("filled") - (F.col("all_upto") - F.col("all_here")) / F.col("all_filled"))
+    return steps.groupBy("file", "column").agg(F.max(F.greatest(before, after)).alias("drift"))

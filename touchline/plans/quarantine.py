@@ -9,6 +9,9 @@ from touchline.schemas import EVENT_TYPES
 
 KEY = ["match_id", "event_id"]
 
+# Bits that tell which keys may occur more than once: 1 MB for each task, however many keys there are.
+_SLOTS = 1 << 23
+
 # Copies of one row that a single task writes out again.
 _RUN_OF_COPIES = 100_000
 
@@ -22,7 +25,8 @@ def judge_events(events: DataFrame, stg_matches: DataFrame) -> DataFrame:
     some column: all of them are rejected), ``repeated_row`` (of identical rows
     all but one are rejected). So the key is unique among clean rows.
 
-    Whole rows are only shuffled for keys that occur more than once.
+    Whole rows are only shuffled for keys that occur more than once, and for
+    the few that share a bit with one of these.
     """
     known = stg_matches.where("match_id IS NOT NULL").select(F.col("match_id").alias("_known")).distinct()
     judged = events.join(known, F.col("match_id") == F.col("_known"), "left").withColumn(
@@ -33,12 +37,36 @@ def judge_events(events: DataFrame, stg_matches: DataFrame) -> DataFrame:
     ).drop("_known")
 
     usable = judged.where("reason IS NULL")
-    again = usable.groupBy(*KEY).count().where("count > 1").select(*[F.col(k).alias(f"_{k}") for k in KEY])
-    same_key = (F.col("match_id") == F.col("_match_id")) & (F.col("event_id") == F.col("_event_id"))
-    # One join decides for all rows; rejected ones find no partner, as their reason stands in the condition.
-    marked = judged.join(again, same_key & F.col("reason").isNull(), "left")
-    settled = marked.where("_match_id IS NULL").select(*events.columns, "reason")
-    return settled.unionByName(_judge_repeated(usable.join(again, same_key, "left_semi").select(*events.columns)))
+    again = usable.groupBy(*KEY).count().where("count > 1").select(*KEY)
+    perhaps_again = _in_bitmap(_bitmap(again))
+    suspects = usable.where(perhaps_again).select(*events.columns)
+    clean = F.lit(None).cast("string").alias("reason")
+    return (
+        judged.where("reason IS NOT NULL").select(*events.columns, "reason")
+        .unionByName(usable.where(~perhaps_again).select(*events.columns, clean))
+        .unionByName(suspects.join(again, KEY, "left_anti").select(*events.columns, clean))
+        .unionByName(_judge_repeated(suspects.join(again, KEY, "left_semi").select(*events.columns)))
+    )
+
+
+def _slot():
+    return F.pmod(F.xxhash64(*KEY), F.lit(_SLOTS))
+
+
+def _bitmap(keys: DataFrame) -> DataFrame:
+    """One row with an array of longs, in which the bit of each key's slot is set."""
+    words = (
+        keys.select(_slot().alias("slot")).groupBy(F.expr("slot DIV 64").alias("id"))
+        .agg(F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS INT)))").alias("bits"))
+    )
+    every = words.unionByName(keys.sparkSession.range(_SLOTS // 64).withColumn("bits", F.lit(0).cast("long")))
+    every = every.groupBy("id").agg(F.expr("bit_or(bits)").alias("bits"))
+    return every.agg(F.expr("transform(array_sort(collect_list(struct(id, bits))), w -> w.bits)").alias("bitmap"))
+
+
+def _in_bitmap(bitmap: DataFrame):
+    word = F.get(bitmap.scalar(), F.floor(_slot() / 64).cast("int"))
+    return F.getbit(word, F.pmod(_slot(), F.lit(64)).cast("int")) == 1
 
 
 def _judge_repeated(rows: DataFrame) -> DataFrame:
