@@ -88,6 +88,18 @@ def test_only_suspect_keys_are_joined_to_the_repeated_ones(spark):
     assert suspects.intersect(again).count() == 100 and suspects.count() < 120
 
 
+def test_keys_of_all_events_are_counted_once(spark):
+    rows = [event(1, i // 2, "off_ball_run", 5, 10) for i in range(20)]
+    matches = staging.stg_matches(documents(spark, [document(1, (10, "A"), (20, "B"), [])]))
+    plan = quarantine.judge_events(events(spark, rows), matches)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [match_id" in plan and "count(1) AS count#" not in plan
+
+
+def test_the_bitmap_grows_with_the_repeated_keys():
+    assert quarantine._slots_for(0) == 1 << 23
+    assert all(16 * n <= quarantine._slots_for(n) <= 1 << 28 for n in (10**6, 10**7))
+
+
 def test_clock_texts(spark):
     texts = ["01:02:03", "93:12.4", "00:00.0", "7:05", None, "", "12", "1:99", "x:10", "10:10:10:10"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(clock_millis("t")).collect()

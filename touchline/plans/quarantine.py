@@ -9,8 +9,11 @@ from touchline.schemas import EVENT_TYPES
 
 KEY = ["match_id", "event_id"]
 
-# Bits that tell which keys may occur more than once: 1 MB for each task, however many keys there are.
+# Bits that tell which keys may occur more than once: 1 MB for each task, and up to 32 MB where
+# many keys do, so that few other rows share a bit with one of them.
 _SLOTS = 1 << 23
+_MOST_SLOTS = 1 << 28
+_SLOTS_PER_KEY = 32
 
 # Copies of one row that a single task writes out again.
 _RUN_OF_COPIES = 100_000
@@ -26,7 +29,8 @@ def judge_events(events: DataFrame, stg_matches: DataFrame) -> DataFrame:
     all but one are rejected). So the key is unique among clean rows.
 
     Whole rows are only shuffled for keys that occur more than once, and for
-    the few that share a bit with one of these.
+    the few that share a bit with one of these. Those keys are looked for once
+    and stored in the checkpoint folder, however often the result is read.
     """
     known = stg_matches.where("match_id IS NOT NULL").select(F.col("match_id").alias("_known")).distinct()
     judged = events.join(known, F.col("match_id") == F.col("_known"), "left").withColumn(
@@ -37,8 +41,9 @@ def judge_events(events: DataFrame, stg_matches: DataFrame) -> DataFrame:
     ).drop("_known")
 
     usable = judged.where("reason IS NULL")
-    again = usable.groupBy(*KEY).count().where("count > 1").select(*KEY)
-    perhaps_again = _in_bitmap(_bitmap(again))
+    again = usable.groupBy(*KEY).count().where("count > 1").select(*KEY).checkpoint()
+    slots = _slots_for(again.count())
+    perhaps_again = _in_bitmap(_bitmap(again, slots), slots)
     suspects = usable.where(perhaps_again).select(*events.columns)
     clean = F.lit(None).cast("string").alias("reason")
     return (
@@ -49,24 +54,28 @@ def judge_events(events: DataFrame, stg_matches: DataFrame) -> DataFrame:
     )
 
 
-def _slot():
-    return F.pmod(F.xxhash64(*KEY), F.lit(_SLOTS))
+def _slots_for(keys: int) -> int:
+    return min(max(_SLOTS, 1 << (keys * _SLOTS_PER_KEY).bit_length()), _MOST_SLOTS)
 
 
-def _bitmap(keys: DataFrame) -> DataFrame:
+def _slot(slots: int):
+    return F.pmod(F.xxhash64(*KEY), F.lit(slots))
+
+
+def _bitmap(keys: DataFrame, slots: int = _SLOTS) -> DataFrame:
     """One row with an array of longs, in which the bit of each key's slot is set."""
     words = (
-        keys.select(_slot().alias("slot")).groupBy(F.expr("slot DIV 64").alias("id"))
+        keys.select(_slot(slots).alias("slot")).groupBy(F.expr("slot DIV 64").alias("id"))
         .agg(F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS INT)))").alias("bits"))
     )
-    every = words.unionByName(keys.sparkSession.range(_SLOTS // 64).withColumn("bits", F.lit(0).cast("long")))
+    every = words.unionByName(keys.sparkSession.range(slots // 64).withColumn("bits", F.lit(0).cast("long")))
     every = every.groupBy("id").agg(F.expr("bit_or(bits)").alias("bits"))
     return every.agg(F.expr("transform(array_sort(collect_list(struct(id, bits))), w -> w.bits)").alias("bitmap"))
 
 
-def _in_bitmap(bitmap: DataFrame):
-    word = F.get(bitmap.scalar(), F.floor(_slot() / 64).cast("int"))
-    return F.getbit(word, F.pmod(_slot(), F.lit(64)).cast("int")) == 1
+def _in_bitmap(bitmap: DataFrame, slots: int = _SLOTS):
+    word = F.get(bitmap.scalar(), F.floor(_slot(slots) / 64).cast("int"))
+    return F.getbit(word, F.pmod(_slot(slots), F.lit(64)).cast("int")) == 1
 
 
 def _judge_repeated(rows: DataFrame) -> DataFrame:
