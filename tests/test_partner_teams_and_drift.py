@@ -119,6 +119,18 @@ def test_drift_joins_nothing_to_single_values(spark):
     assert joins and not [line for line in joins if "value#" in line or "column_name#" in line]
 
 
+def test_drift_over_many_ranges_moves_values_once(spark, monkeypatch):
+    monkeypatch.setattr(drift, "_EVENTS_IN_RANGE", 40)
+    rng = random.Random(5)
+    rows = [event(i % 3, i, "off_ball_run", 1, 1, duration=rng.choice([0.0, 1.0, rng.gauss(i % 3, 2), math.inf, None])) for i in range(400)]
+    df = events(spark, rows)
+    result = drift.event_file_drift(df)
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and plan.count("MapInArrow") == 1
+    got = {(r.source_file, r.column_name): tuple(r)[2:] for r in result.collect()}
+    assert got == drifts(rows, [c for c, kind in df.dtypes if kind == "double"])
+
+
 def test_drift_of_the_tables(spark):
     df = read_table(spark, data_dir("odd"), "match_events")
     result = jobs.event_file_drift(spark, data_dir("odd")).collect()
