@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import glob
 import random
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from touchline.llm.repeated_passages import repeated_passages
+from touchline.llm.key_filter import KeyFilter
+from touchline.llm.repeated_passages import _candidates, _keys, _set_sizes, _sized, repeated_passages
 from touchline.llm.storage import discard
 from touchline.session import shared_dir
 
@@ -108,3 +112,40 @@ def test_the_largest_table_goes_before_the_end(spark, tmp_path):
 
 def _shared(spark) -> str:
     return shared_dir(spark).removeprefix("file:")
+
+
+def test_words_travel_only_for_comparison_with_different_paragraphs(spark):
+    """Made-up lines: equal copies need no comparison, near copies do."""
+    rng = random.Random(12)
+    equal, near = made_up(rng, 40), made_up(rng, 40)
+    texts = [" ".join(equal), " ".join(equal), " ".join(near), " ".join([*near[:-1], "changed"])]
+    keys = [(key, mark) for b in _keys(80)(iter([_batch(texts)])) for key, mark in zip(*(c.to_pylist() for c in b.columns))]
+    marks = {}
+    for key, mark in keys:
+        marks.setdefault(key, set()).add(mark)
+    shared = spark.createDataFrame([(key,) for key, found in marks.items() if len(found) > 1], "key long")
+    bitmap = SimpleNamespace(value=KeyFilter.of(shared, "key"))
+    rows = [row for b in _candidates(bitmap, 80)(iter([_batch(texts)])) for row in b.to_pylist()]
+    assert {row["text_id"] for row in rows} == {0, 1, 2, 3}
+    brought = [row for row in rows if row["packed"] is not None]
+    assert brought and {row["text_id"] for row in brought} == {2, 3}
+    assert all(bool(row["keys"]) == (row["packed"] is not None) for row in rows)
+
+
+def _batch(texts: list[str]) -> pa.RecordBatch:
+    ids = list(range(len(texts)))
+    return pa.RecordBatch.from_pydict({"doc_id": ids, "text": texts, "text_id": ids})
+
+
+def test_similar_sizes_share_a_class():
+    keys = np.array([[5, 6]])
+    classes = {n: set(_sized(keys, np.array([n]), 80)[0].tolist()) for n in range(4, 300)}
+    for a in classes:
+        for b in range(a, 300):
+            assert classes[a] & classes[b] or 100 * a < 80 * b
+    assert not classes[10] & classes[40]
+
+
+def test_set_sizes_leave_out_repeated_hashes():
+    hashes = np.array([7, 7, 7, 8, 7, 9, 9, 9, 8, 8], np.uint64)
+    assert _set_sizes(hashes, np.array([4, 1, 3, 2])).tolist() == [2, 1, 1, 1]
